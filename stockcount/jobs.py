@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stockcount.operators import (
     adjacency, categories, dims, intervals, locations, matching, operations, prepare,
     priority, quality, rounds, workers)
+from stockcount.plans import ingest, reports
+from stockcount.session import run_dir
 from stockcount.sources import read_log_tables
+from stockcount.sources.marts import publish_marts
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -289,3 +292,56 @@ def operations_scorecard(spark, tables_dir):
     tasks = rounds.final_counts(rounds.cc_rows(counts))
     offsets = adjacency.adjacent_offsets(adjacency.adjacent_pairs(tasks))
     return priority.operations_scorecard(counts, tasks, offsets)
+
+
+# --- table-writing jobs ----------------------------------------------------
+
+def ingest_counts(spark, tables_dir, out_dir=None):
+    """Prepared count table written by work date, with quarantine tables."""
+    t = _tables(spark, tables_dir)
+    return ingest.ingest_counts(t["sbc_counts"], t["cc_counts"], out_dir or run_dir(spark, "ingest"))
+
+
+def _prepared(spark, tables_dir, out_dir, stages="both"):
+    t = _tables(spark, tables_dir)
+    return reports.prepare_inputs(t["sbc_counts"] if stages == "both" else None,
+                                  t["cc_counts"], out_dir)
+
+
+def worker_kpi_report(spark, tables_dir, out_dir=None):
+    p = _prepared(spark, tables_dir, out_dir or run_dir(spark, "worker_kpi_report"))
+    return reports.worker_kpi_report(p, load_workers(spark, tables_dir))
+
+
+def location_error_report(spark, tables_dir, out_dir=None):
+    return reports.location_error_report(
+        _prepared(spark, tables_dir, out_dir or run_dir(spark, "location_error_report"), "CC"))
+
+
+def category_error_report(spark, tables_dir, out_dir=None):
+    return reports.category_error_report(
+        _prepared(spark, tables_dir, out_dir or run_dir(spark, "category_error_report")))
+
+
+def adjacent_location_report(spark, tables_dir, out_dir=None):
+    return reports.adjacent_location_report(
+        _prepared(spark, tables_dir, out_dir or run_dir(spark, "adjacent_location_report"), "CC"))
+
+
+def operations_kpi_report(spark, tables_dir, out_dir=None):
+    return reports.operations_kpi_report(
+        _prepared(spark, tables_dir, out_dir or run_dir(spark, "operations_kpi_report")))
+
+
+def improvement_report(spark, tables_dir, out_dir=None):
+    return reports.improvement_report(
+        _prepared(spark, tables_dir, out_dir or run_dir(spark, "improvement_report")))
+
+
+def bi_mart_export(spark, tables_dir, export_root=None, fmt="parquet"):
+    """Publish the dashboard marts as one atomic export; one row per mart."""
+    root = export_root or run_dir(spark, "bi_mart_export")
+    p = _prepared(spark, tables_dir, f"{root}/inputs")
+    marts = reports.dashboard_marts(p, load_workers(spark, tables_dir))
+    _, rows = publish_marts(marts, root, fmt)
+    return reports.export_summary(spark, rows, marts)

@@ -20,7 +20,7 @@ STAGE_SBC = "SBC"
 STAGE_CC = "CC"
 
 
-def _prepare_sbc(raw: DataFrame) -> DataFrame:
+def _prepare_sbc(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
         F.lit(STAGE_SBC).alias("stage"),
         F.lit(None).cast("string").alias("plan_id"),
@@ -34,10 +34,11 @@ def _prepare_sbc(raw: DataFrame) -> DataFrame:
         decode_verdict(F.col("qty_result")).alias("verdict"),
         "system_qty", "real_qty",
         F.col("qty_diff").alias("recorded_diff"),
+        *extra,
     )
 
 
-def _prepare_cc(raw: DataFrame) -> DataFrame:
+def _prepare_cc(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
         F.lit(STAGE_CC).alias("stage"),
         "plan_id",
@@ -52,6 +53,7 @@ def _prepare_cc(raw: DataFrame) -> DataFrame:
         F.col("final_system_qty").alias("system_qty"),
         F.col("final_real_qty").alias("real_qty"),
         F.col("final_qty").alias("recorded_diff"),
+        *extra,
     )
 
 

@@ -27,7 +27,8 @@ _SHARED = [
 ]
 
 # Queries that embed another query's statement as a subquery.
-_EMBEDDED = {"audit_rows", "audit_tasks", "sbc_cc_match", "time_loss"}
+_EMBEDDED = {"audit_rows", "audit_tasks", "sbc_cc_match", "time_loss", "worker_productivity",
+             "worker_error_rate", "worker_contribution", "worker_types", "worker_risk_rank"}
 
 _ATASKS = ("SELECT t.*, a.site, a.zone, a.bay, a.level, a.slot, "
            "CAST(t.first_start_ts AS DATE) AS work_date "
@@ -46,16 +47,35 @@ def _body(name: str) -> str:
     return sql
 
 
-def duckdb_query(name: str) -> str:
-    """The complete DuckDB statement for query ``name``."""
+def with_shared_relations(sql: str) -> str:
+    """``sql`` (which may use the shared relations) as a complete statement."""
     ctes = []
     for rel, file in _SHARED:
         ctes.append(f"{rel} AS ({_ATASKS if file is None else _body(file)})")
-    return "WITH " + ",\n".join(ctes) + f",\nresult AS ({_body(name)})\nSELECT * FROM result"
+    return "WITH " + ",\n".join(ctes) + f",\nresult AS ({sql})\nSELECT * FROM result"
+
+
+def duckdb_query(name: str) -> str:
+    """The complete DuckDB statement for query ``name``."""
+    return with_shared_relations(_body(name))
+
+
+# Jobs whose result is another query's result (reports return their main
+# mart; ingest returns the prepared counts).
+SAME_RESULT = {
+    "ingest_counts": "prepared_counts",
+    "location_error_report": "location_errors",
+    "category_error_report": "category_errors",
+    "adjacent_location_report": "adjacent_cross_table",
+    "operations_kpi_report": "inventory_accuracy",
+    "improvement_report": "improvement_priority",
+}
 
 
 def duckdb_queries() -> dict[str, str]:
     """Every query with a reference statement."""
     shared = {"prepared_counts", "annotated_counts"}
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in shared)
-    return {name: duckdb_query(name) for name in names}
+    out = {name: duckdb_query(name) for name in names}
+    out.update({job: duckdb_query(same) for job, same in SAME_RESULT.items()})
+    return out
