@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcount.operators import (
-    adjacency, categories, dims, intervals, locations, matching, operations, prepare,
+    adjacency, categories, dims, estimates, intervals, locations, matching, operations, prepare,
     priority, quality, rounds, workers)
 from stockcount.plans import ingest, reports
 from stockcount.session import run_dir
@@ -345,3 +345,22 @@ def bi_mart_export(spark, tables_dir, export_root=None, fmt="parquet"):
     marts = reports.dashboard_marts(p, load_workers(spark, tables_dir))
     _, rows = publish_marts(marts, root, fmt)
     return reports.export_summary(spark, rows, marts)
+
+
+# --- bounded-memory estimates ----------------------------------------------
+
+def approx_worker_location_reach(spark, tables_dir):
+    return estimates.approx_worker_location_reach(load_counts(spark, tables_dir))
+
+
+def approx_recount_delay_quantiles(spark, tables_dir):
+    return estimates.approx_recount_delay_quantiles(
+        rounds.recount_steps(load_counts(spark, tables_dir, "CC")))
+
+
+def approx_frequent_products(spark, tables_dir):
+    return estimates.approx_frequent_products(load_counts(spark, tables_dir, "SBC"))
+
+
+def sampled_accuracy_estimate(spark, tables_dir, seed=7):
+    return estimates.sampled_accuracy_estimate(load_tasks(spark, tables_dir), fraction=0.1, seed=seed)
