@@ -148,7 +148,9 @@ def read_worker_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
 _ALERT_OUT = T.StructType([
     T.StructField("location", T.StringType()), T.StructField("product_id", T.StringType()),
     T.StructField("stage", T.StringType()), T.StructField("worker_id", T.StringType()),
-    T.StructField("start_ts", T.TimestampType()), T.StructField("mismatches_24h", T.LongType())])
+    T.StructField("start_ts", T.TimestampType()), T.StructField("copy_no", T.IntegerType()),
+    T.StructField("mismatches_24h", T.LongType())])
+_ALERT_KEY = ["location", "product_id", "stage", "worker_id", "start_ts", "copy_no"]
 
 
 def _alerts_update(threshold: int, window_hours: int):
@@ -159,23 +161,32 @@ def _alerts_update(threshold: int, window_hours: int):
         if state.hasTimedOut:
             state.remove()
             return
+        # Each event: [start micros, stage, worker, count last written].
         events = json.loads(state.get[0]) if state.exists else []
         watermark = state.getCurrentWatermarkMs() * 1000
         for b in batches:
             for ts, stage, worker in zip(_micros(b["event_ts"]), b["stage"], b["worker_id"]):
                 if watermark <= 0 or ts >= watermark:
                     events.append([int(ts), stage, worker, 0])
-        events.sort(key=lambda e: (e[0], e[1], e[2], e[3]))
+        events.sort(key=lambda e: (e[0], e[1], e[2]))
         ts = np.array([e[0] for e in events], dtype="int64")
         # mismatches in (t - span, t]: index of last <= t minus index of last <= t - span
         upto = np.searchsorted(ts, ts, side="right")
         before = np.searchsorted(ts, ts - span, side="right")
         counts = upto - before
         rows = []
+        copy_no, prev = 0, None
         for e, n in zip(events, counts):
-            if n >= threshold and not e[3]:
-                e[3] = 1
-                rows.append((location, product_id, e[1], e[2], e[0], int(n)))
+            ident = (e[0], e[1], e[2])
+            copy_no = copy_no + 1 if ident == prev else 0
+            prev = ident
+            # A late row inside the window raises the count of alerts already
+            # written: write the alert again, its key unchanged.
+            if n >= threshold and n != e[3]:
+                e[3] = int(n)
+                rows.append((location, product_id, e[1], e[2], e[0], copy_no, int(n)))
+        # An event at or before the watermark can no longer change; it is
+        # kept only while it can still fall in a newer event's window.
         keep = [e for e in events if e[0] > watermark - span]
         if keep:
             state.update((json.dumps(keep),))
@@ -192,22 +203,26 @@ def _alerts_update(threshold: int, window_hours: int):
 def start_mismatch_alerts(spark: SparkSession, sbc_dir: str, cc_dir: str, out_dir: str,
                           checkpoint_dir: str, threshold: int = 3, window_hours: int = 24,
                           files_per_trigger: int | None = None):
-    """Alert once per mismatch that is at least the ``threshold``-th of its
-    shelf and product within ``window_hours`` (late rows count as on time).
-    Alerts only ever get added, so they go to an append-only file sink."""
+    """One alert per mismatch that is at least the ``threshold``-th of its
+    shelf and product within ``window_hours``; late rows count as on time.
+
+    Alerts are keyed by the mismatch they are raised on (identical copies
+    numbered), so the upsert log holds each alert once, with its count as of
+    the latest batch, also after a restart.
+    """
     ship_package(spark)
     rows = (prepared_stream(spark, sbc_dir, cc_dir, LATENESS, files_per_trigger)
             .filter(F.col("verdict") == "mismatch")
             .select("location", "product_id", "stage", "worker_id", "event_ts"))
     alerts = rows.groupBy("location", "product_id").applyInPandasWithState(
-        _alerts_update(threshold, window_hours), _ALERT_OUT, _JSON_STATE, "append",
+        _alerts_update(threshold, window_hours), _ALERT_OUT, _JSON_STATE, "update",
         GroupStateTimeout.EventTimeTimeout)
-    return _start(alerts.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
+    return _start(alerts.writeStream.outputMode("update").foreachBatch(upsert_log_writer(out_dir)),
                   checkpoint_dir)
 
 
 def read_mismatch_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select(
+    return read_upsert_log(spark, out_dir, _ALERT_KEY).select(
         "location", "product_id", "stage", "worker_id",
         F.col("start_ts").cast("timestamp_ntz").alias("start_ts"), "mismatches_24h")
 
