@@ -86,3 +86,21 @@ def ship_package(spark: SparkSession) -> None:
     assert importlib.util.find_spec("stockcount") is not None
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(flag, "true")
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster file system."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def delete_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder the calling job created itself in the same run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
