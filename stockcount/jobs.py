@@ -10,11 +10,13 @@ operators they compose live in :mod:`stockcount.operators`.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcount.operators import (
-    adjacency, categories, dims, estimates, intervals, locations, matching, operations, prepare,
-    priority, quality, rounds, workers)
+    adjacency, categories, dims, estimates, intervals, locations, matching, models, operations,
+    prepare, priority, quality, reliability, rounds, workers)
 from stockcount.plans import ingest, reports
 from stockcount.session import run_dir
 from stockcount.sources import read_log_tables
@@ -364,3 +366,38 @@ def approx_frequent_products(spark, tables_dir):
 
 def sampled_accuracy_estimate(spark, tables_dir, seed=7):
     return estimates.sampled_accuracy_estimate(load_tasks(spark, tables_dir), fraction=0.1, seed=seed)
+
+
+# --- learned analyses ------------------------------------------------------
+
+RISK_CUTOFF = datetime.date(2026, 5, 24)
+
+
+def mismatch_risk_model(spark, tables_dir, model_dir=None, cutoff=RISK_CUTOFF):
+    """Fit on first counts up to ``cutoff``, save, and score the later ones."""
+    counts = load_counts(spark, tables_dir, "SBC")
+    model_dir = model_dir or run_dir(spark, "mismatch_risk_model")
+    models.fit_mismatch_risk(counts, cutoff, model_dir)
+    return models.score_mismatch_risk(spark, counts, cutoff + datetime.timedelta(days=1), model_dir)
+
+
+def cc_volume_forecast(spark, tables_dir):
+    counts = load_counts(spark, tables_dir)
+    tasks = rounds.final_counts(rounds.cc_rows(counts))
+    return models.cc_volume_forecast(models.weekly_site_load(counts, tasks))
+
+
+def worker_segments(spark, tables_dir, k=5):
+    counts = load_counts(spark, tables_dir)
+    tasks = rounds.final_counts(rounds.cc_rows(counts))
+    miscounts = matching.worker_miscount_rate(matching.sbc_cc_match(matching.sbc_rows(counts), tasks))
+    return models.worker_segments(models.worker_behaviour(counts, miscounts), k=k)
+
+
+def worker_reliability_estimate(spark, tables_dir, work_dir=None):
+    counts = load_counts(spark, tables_dir)
+    sbc, cc = matching.sbc_rows(counts), rounds.cc_rows(counts)
+    matches = matching.sbc_cc_match(sbc, rounds.final_counts(cc), within_hours=24)
+    return reliability.estimate_reliability(
+        spark, reliability.task_reports(matches, sbc, cc),
+        work_dir or run_dir(spark, "worker_reliability_estimate"))
