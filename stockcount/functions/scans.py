@@ -54,19 +54,21 @@ def prefix_max(df: DataFrame, key: list[str], order: str, bucket: str,
 
 
 def merge_intervals(df: DataFrame, key: list[str], start: str, finish: str,
-                    gap_minutes: int = 0, out: str = "block_start") -> DataFrame:
+                    gap_minutes: int = 0, out: str = "block_start",
+                    gap_closes: bool = False) -> DataFrame:
     """Label each interval with the start of its merged block.
 
     Intervals of one key, taken in start order, form one block while each
     start is at most ``gap_minutes`` after the latest finish of all earlier
-    intervals; a later start opens a new block.  ``finish`` must not precede
-    ``start``.
+    intervals; a later start opens a new block.  With ``gap_closes`` a start
+    exactly ``gap_minutes`` after opens a new block too.  ``finish`` must not
+    precede ``start``.
     """
     base = df.withColumns({"_o": ts_micros(F.col(start)), "_b": hour_bucket(F.col(start))})
     with_prev = prefix_max(base, key, "_o", "_b", F.col(finish), "_prev_finish", strict=True)
+    limit = F.col("_prev_finish") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
     opens = (F.col("_prev_finish").isNull()
-             | (F.col(start) > F.col("_prev_finish") + F.make_dt_interval(
-                 F.lit(0), F.lit(0), F.lit(gap_minutes))))
+             | ((F.col(start) >= limit) if gap_closes else (F.col(start) > limit)))
     flagged = with_prev.withColumn("_open", opens)
     labelled = prefix_max(flagged, key, "_o", "_b",
                           F.when(F.col("_open"), F.col(start)), out, strict=False)

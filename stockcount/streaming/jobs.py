@@ -8,24 +8,20 @@ same function again after a stop resumes from the last committed batch.
 
 from __future__ import annotations
 
-import json
+import datetime
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from stockcount.functions.scans import hour_bucket, merge_intervals
 from stockcount.operators.prepare import with_location_parts, with_qty_variance
 from stockcount.operators.rounds import ROUND_ORDER, TIE_BREAK
 from stockcount.schemas import COUNT_COLUMNS, TASK_KEY
-from stockcount.session import ship_package
+from stockcount.session import path_exists
 from stockcount.streaming.sources import (
-    DELETED, prepared_stream, read_upsert_log, upsert_log_writer)
+    DELETED, prepared_stream, read_log_attempts, read_upsert_log, upsert_log_writer)
 
 LATENESS = "4 days"
-MICROS_PER_MINUTE = 60_000_000
 
 
 def _start(writer, checkpoint_dir: str):
@@ -73,158 +69,182 @@ def read_hourly_site_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- event-time work sessions ----------------------------------------------
 
-_SESSION_OUT = T.StructType([
-    T.StructField("worker_id", T.StringType()), T.StructField("session_start", T.TimestampType()),
-    T.StructField("session_end", T.TimestampType()), T.StructField("counts", T.LongType()),
-    T.StructField(DELETED, T.BooleanType())])
-_JSON_STATE = T.StructType([T.StructField("json", T.StringType())])
-
-
-def _micros(s: pd.Series) -> np.ndarray:
-    return s.astype("datetime64[us]").astype("int64").to_numpy()
-
-
-def _sessions_update(gap_minutes: int):
-    gap = gap_minutes * MICROS_PER_MINUTE
-
-    def update(key, batches, state):
-        (worker,) = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        old = json.loads(state.get[0]) if state.exists else []
-        watermark = state.getCurrentWatermarkMs() * 1000
-        times = np.concatenate([_micros(b["event_ts"]) for b in batches] or [np.array([], "int64")])
-        times = times[times >= watermark] if watermark > 0 else times
-        items = sorted([tuple(s) for s in old] + [(int(t), int(t), 1) for t in times])
-        merged: list[list[int]] = []
-        for start, last, n in items:
-            if merged and start < merged[-1][1] + gap:
-                merged[-1][1] = max(merged[-1][1], last)
-                merged[-1][2] += n
-            else:
-                merged.append([start, last, n])
-        old_set = {tuple(s) for s in old}
-        new_starts = {s[0] for s in merged}
-        rows = [(worker, s[0], s[1] + gap, s[2], False) for s in merged if tuple(s) not in old_set]
-        rows += [(worker, s[0], None, 0, True) for s in old if s[0] not in new_starts]
-        keep = [s for s in merged if s[1] + gap > watermark]
-        if keep:
-            state.update((json.dumps(keep),))
-            state.setTimeoutTimestamp(max(s[1] for s in keep) // 1000 + gap // 1000 + 4 * 86_400_000)
-        else:
-            state.remove()
-        if rows:
-            out = pd.DataFrame(rows, columns=["worker_id", "session_start", "session_end", "counts", DELETED])
-            for c in ("session_start", "session_end"):
-                out[c] = pd.to_datetime(out[c], unit="us")
-            yield out
-    return update
+SESSION_KEY = ["worker_id", "session_start"]
+
+
+def _minutes(n: int) -> Column:
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(n))
+
+
+def _covered_days(lo: Column, hi: Column) -> Column:
+    return F.explode(F.sequence(F.to_date(lo), F.to_date(hi)))
+
+
+def _stage_batch(batch: DataFrame, work_dir: str, batch_id: int) -> DataFrame:
+    """Write the rows of one micro-batch once and read them back, so the
+    batch's source and de-duplication state run once however often the rows
+    are used; a replayed batch overwrites its own folder."""
+    path = f"{work_dir}/{batch_id:012d}"
+    batch.write.mode("overwrite").parquet(path)
+    return batch.sparkSession.read.parquet(path)
+
+
+def merge_sessions(stored: DataFrame | None, starts: DataFrame, gap_minutes: int) -> tuple[DataFrame, DataFrame]:
+    """Fold new count starts into stored sessions.
+
+    ``stored`` holds ``worker_id, first, last, counts`` (first and last
+    start of each session); ``starts`` holds ``worker_id, start_ts``.  Only
+    stored sessions within ``gap_minutes`` of a new start can change; they
+    are found by an equi-join on worker and covered day, merged with the new
+    starts, and returned with the merged sessions: ``(merged, replaced)``.
+    """
+    gap = _minutes(gap_minutes)
+    points = starts.select("worker_id", F.col("start_ts").alias("first"),
+                           F.col("start_ts").alias("last"), F.lit(1).cast("long").alias("counts"))
+    if stored is None:
+        touched = points.limit(0)
+    else:
+        p = points.select("worker_id", F.col("first").alias("_p"),
+                          _covered_days(F.col("first") - gap, F.col("first") + gap).alias("_d"))
+        s = stored.select("worker_id", "first", "last", "counts",
+                          _covered_days(F.col("first"), F.col("last")).alias("_d"))
+        touched = (s.join(p, ["worker_id", "_d"])
+                   .filter((F.col("_p") < F.col("last") + gap) & (F.col("first") < F.col("_p") + gap))
+                   .select("worker_id", "first", "last", "counts").distinct())
+    labelled = merge_intervals(touched.unionByName(points), ["worker_id"], "first", "last",
+                               gap_minutes, "session_start", gap_closes=True)
+    merged = labelled.groupBy(*SESSION_KEY).agg(
+        (F.max("last") + gap).alias("session_end"), F.sum("counts").alias("counts"))
+    replaced = touched.select("worker_id", F.col("first").alias("session_start")) \
+        .join(merged, SESSION_KEY, "left_anti")
+    return merged, replaced
+
+
+def _sessions_batch(out_dir: str, work_dir: str, gap_minutes: int):
+    gap = _minutes(gap_minutes)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        starts = _stage_batch(batch.filter(F.col("start_ts").isNotNull())
+                              .select("worker_id", "start_ts"), work_dir, batch_id)
+        stored = None
+        if path_exists(spark, out_dir):
+            stored = read_upsert_log(spark, out_dir, SESSION_KEY, before=batch_id).select(
+                "worker_id", F.col("session_start").alias("first"),
+                (F.col("session_end") - gap).alias("last"), "counts")
+        merged, replaced = merge_sessions(stored, starts, gap_minutes)
+        changes = merged.withColumn(DELETED, F.lit(False)).unionByName(
+            replaced.select(*SESSION_KEY, F.lit(None).cast("timestamp_ntz").alias("session_end"),
+                            F.lit(0).cast("long").alias("counts"), F.lit(True).alias(DELETED)))
+        upsert_log_writer(out_dir)(changes, batch_id)
+    return run
 
 
 def start_worker_sessions(spark: SparkSession, sbc_dir: str, cc_dir: str, out_dir: str,
                           checkpoint_dir: str, gap_minutes: int = 30,
-                          files_per_trigger: int | None = None):
+                          files_per_trigger: int | None = None, work_dir: str | None = None):
     """Per worker, event-time sessions of count starts less than
-    ``gap_minutes`` apart.  A late row that bridges two sessions merges them:
-    the merged session is written and the replaced one is marked deleted."""
-    ship_package(spark)
-    rows = prepared_stream(spark, sbc_dir, cc_dir, LATENESS, files_per_trigger).select("worker_id", "event_ts")
-    sessions = rows.groupBy("worker_id").applyInPandasWithState(
-        _sessions_update(gap_minutes), _SESSION_OUT, _JSON_STATE, "update",
-        GroupStateTimeout.EventTimeTimeout)
-    return _start(sessions.writeStream.outputMode("update").foreachBatch(upsert_log_writer(out_dir)),
+    ``gap_minutes`` apart, whatever order the rows arrive in.
+
+    The sessions written so far are the history: each micro-batch merges its
+    starts with the stored sessions they touch, writes the merged sessions
+    and marks the ones they replace deleted.  No per-worker state is held in
+    memory, so a late row of any age bridges the sessions it falls between.
+    """
+    rows = prepared_stream(spark, sbc_dir, cc_dir, None, files_per_trigger)
+    batches = work_dir or f"{checkpoint_dir}/batches"
+    return _start(rows.writeStream.foreachBatch(_sessions_batch(out_dir, batches, gap_minutes)),
                   checkpoint_dir)
 
 
 def read_worker_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_upsert_log(spark, out_dir, ["worker_id", "session_start"]).select(
+    return read_upsert_log(spark, out_dir, SESSION_KEY).select(
         "worker_id", F.col("session_start").cast("timestamp_ntz").alias("session_start"),
         F.col("session_end").cast("timestamp_ntz").alias("session_end"), "counts")
 
 
 # --- repeated mismatch alerts ----------------------------------------------
 
-_ALERT_OUT = T.StructType([
-    T.StructField("location", T.StringType()), T.StructField("product_id", T.StringType()),
-    T.StructField("stage", T.StringType()), T.StructField("worker_id", T.StringType()),
-    T.StructField("start_ts", T.TimestampType()), T.StructField("copy_no", T.IntegerType()),
-    T.StructField("mismatches_24h", T.LongType())])
-_ALERT_KEY = ["location", "product_id", "stage", "worker_id", "start_ts", "copy_no"]
-
-
-def _alerts_update(threshold: int, window_hours: int):
-    span = window_hours * 60 * MICROS_PER_MINUTE
-
-    def update(key, batches, state):
-        location, product_id = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        # Each event: [start micros, stage, worker, count last written].
-        events = json.loads(state.get[0]) if state.exists else []
-        watermark = state.getCurrentWatermarkMs() * 1000
-        for b in batches:
-            for ts, stage, worker in zip(_micros(b["event_ts"]), b["stage"], b["worker_id"]):
-                if watermark <= 0 or ts >= watermark:
-                    events.append([int(ts), stage, worker, 0])
-        events.sort(key=lambda e: (e[0], e[1], e[2]))
-        ts = np.array([e[0] for e in events], dtype="int64")
-        # mismatches in (t - span, t]: index of last <= t minus index of last <= t - span
-        upto = np.searchsorted(ts, ts, side="right")
-        before = np.searchsorted(ts, ts - span, side="right")
-        counts = upto - before
-        rows = []
-        copy_no, prev = 0, None
-        for e, n in zip(events, counts):
-            ident = (e[0], e[1], e[2])
-            copy_no = copy_no + 1 if ident == prev else 0
-            prev = ident
-            # A late row inside the window raises the count of alerts already
-            # written: write the alert again, its key unchanged.
-            if n >= threshold and n != e[3]:
-                e[3] = int(n)
-                rows.append((location, product_id, e[1], e[2], e[0], copy_no, int(n)))
-        # An event at or before the watermark can no longer change; it is
-        # kept only while it can still fall in a newer event's window.
-        keep = [e for e in events if e[0] > watermark - span]
-        if keep:
-            state.update((json.dumps(keep),))
-            state.setTimeoutTimestamp(max(e[0] for e in keep) // 1000 + span // 1000 + 4 * 86_400_000)
-        else:
-            state.remove()
-        if rows:
-            out = pd.DataFrame(rows, columns=[f.name for f in _ALERT_OUT.fields])
-            out["start_ts"] = pd.to_datetime(out["start_ts"], unit="us")
-            yield out
-    return update
+ALERT_KEY = ["location", "product_id", "stage", "worker_id", "start_ts"]
+SHELF = ["location", "product_id"]
+
+
+def window_mismatches(events: DataFrame, new: DataFrame, window_hours: int) -> DataFrame:
+    """For every event whose trailing window gained a new event: the events
+    in ``(start_ts - window, start_ts]`` of its shelf, all and new ones.
+
+    ``events`` (all, new included) and ``new`` hold ``ALERT_KEY`` plus
+    ``copies``.  Candidates are the shelf's events from its first new event
+    to a window after its last; each is joined to the events of the hours
+    its window covers, an equi-join on shelf and hour.
+    """
+    span = F.make_dt_interval(F.lit(0), F.lit(window_hours), F.lit(0))
+    reach = new.groupBy(*SHELF).agg(F.min("start_ts").alias("_lo"), F.max("start_ts").alias("_hi"))
+    candidates = (events.join(reach, SHELF)
+                  .filter((F.col("start_ts") >= F.col("_lo")) & (F.col("start_ts") < F.col("_hi") + span))
+                  .drop("_lo", "_hi"))
+    hours = F.sequence(hour_bucket(F.col("start_ts") - span), hour_bucket(F.col("start_ts")),
+                       F.expr("INTERVAL 1 HOUR"))
+    c = candidates.withColumn("_h", F.explode(hours))
+    marked = events.join(new.select(*ALERT_KEY, F.col("copies").alias("_new")), ALERT_KEY, "left")
+    per_time = marked.groupBy(*SHELF, F.col("start_ts").alias("_t")).agg(
+        F.sum("copies").alias("_all"), F.sum(F.coalesce("_new", F.lit(0))).alias("_fresh"))
+    per_time = per_time.withColumn("_h", hour_bucket(F.col("_t")))
+    joined = c.join(per_time, [*SHELF, "_h"]).filter(
+        (F.col("_t") > F.col("start_ts") - span) & (F.col("_t") <= F.col("start_ts")))
+    return joined.groupBy(*ALERT_KEY, "copies").agg(
+        F.sum("_all").alias("mismatches_24h"), F.sum("_fresh").alias("new_in_window"))
+
+
+def _alerts_batch(out_dir: str, history_dir: str, work_dir: str, threshold: int, window_hours: int):
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = _stage_batch(
+            batch.filter((F.col("verdict") == "mismatch") & F.col("start_ts").isNotNull())
+            .groupBy(*ALERT_KEY).agg(F.count(F.lit(1)).alias("copies")), work_dir, batch_id)
+        events = new
+        if path_exists(spark, history_dir):
+            # Only days a new event's window can reach are read (partition pruning).
+            days = new.agg(F.min("start_ts").alias("lo"), F.max("start_ts").alias("hi")).first()
+            if days["lo"] is not None:
+                lo = days["lo"].date() - datetime.timedelta(days=window_hours // 24 + 1)
+                hi = days["hi"].date() + datetime.timedelta(days=window_hours // 24 + 1)
+                old = read_log_attempts(spark, history_dir, before=batch_id).filter(
+                    F.col("_day").between(F.lit(lo), F.lit(hi)))
+                events = old.select(*ALERT_KEY, "copies").unionByName(new) \
+                    .groupBy(*ALERT_KEY).agg(F.sum("copies").alias("copies"))
+        counted = window_mismatches(events, new, window_hours)
+        alerts = counted.filter((F.col("new_in_window") > 0) & (F.col("mismatches_24h") >= threshold)) \
+            .drop("new_in_window")
+        upsert_log_writer(history_dir, ("_day",))(new.withColumn("_day", F.to_date("start_ts")), batch_id)
+        upsert_log_writer(out_dir)(alerts, batch_id)
+    return run
 
 
 def start_mismatch_alerts(spark: SparkSession, sbc_dir: str, cc_dir: str, out_dir: str,
                           checkpoint_dir: str, threshold: int = 3, window_hours: int = 24,
-                          files_per_trigger: int | None = None):
+                          files_per_trigger: int | None = None, work_dir: str | None = None):
     """One alert per mismatch that is at least the ``threshold``-th of its
     shelf and product within ``window_hours``; late rows count as on time.
 
-    Alerts are keyed by the mismatch they are raised on (identical copies
-    numbered), so the upsert log holds each alert once, with its count as of
-    the latest batch, also after a restart.
+    Mismatch events are kept in a history table partitioned by day.  Each
+    micro-batch recounts only the events whose window gained a new event and
+    upserts their alerts keyed by the mismatch they are raised on, so a late
+    row raises the count of alerts already written, and each alert is held
+    once, also after a restart.
     """
-    ship_package(spark)
-    rows = (prepared_stream(spark, sbc_dir, cc_dir, LATENESS, files_per_trigger)
-            .filter(F.col("verdict") == "mismatch")
-            .select("location", "product_id", "stage", "worker_id", "event_ts"))
-    alerts = rows.groupBy("location", "product_id").applyInPandasWithState(
-        _alerts_update(threshold, window_hours), _ALERT_OUT, _JSON_STATE, "update",
-        GroupStateTimeout.EventTimeTimeout)
-    return _start(alerts.writeStream.outputMode("update").foreachBatch(upsert_log_writer(out_dir)),
-                  checkpoint_dir)
+    rows = prepared_stream(spark, sbc_dir, cc_dir, None, files_per_trigger)
+    base = work_dir or f"{checkpoint_dir}/work"
+    return _start(rows.writeStream.foreachBatch(_alerts_batch(
+        out_dir, f"{base}/history", f"{base}/batches", threshold, window_hours)), checkpoint_dir)
 
 
 def read_mismatch_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_upsert_log(spark, out_dir, _ALERT_KEY).select(
-        "location", "product_id", "stage", "worker_id",
-        F.col("start_ts").cast("timestamp_ntz").alias("start_ts"), "mismatches_24h")
+    """Alerts, one row per mismatch count (identical counts each listed)."""
+    current = read_upsert_log(spark, out_dir, ALERT_KEY)
+    return current.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))) \
+        .select("location", "product_id", "stage", "worker_id",
+                F.col("start_ts").cast("timestamp_ntz").alias("start_ts"), "mismatches_24h")
 
 
 # --- current final round of every task -------------------------------------
