@@ -94,6 +94,10 @@ def worker_risk_rank(spark, tables_dir):
     return workers.worker_risk_rank(load_counts(spark, tables_dir), min_counts=1)
 
 
+def worker_learning_curve(spark, tables_dir):
+    return workers.worker_learning_curve(load_counts(spark, tables_dir))
+
+
 def worker_day_kpis(spark, tables_dir):
     return workers.worker_day_kpis(load_counts(spark, tables_dir))
 
