@@ -193,6 +193,10 @@ def category_errors(spark, tables_dir):
     return categories.category_errors(load_tasks(spark, tables_dir))
 
 
+def category_recount_cost(spark, tables_dir):
+    return categories.category_recount_cost(load_tasks(spark, tables_dir))
+
+
 def sku_errors(spark, tables_dir):
     return categories.sku_errors(load_tasks(spark, tables_dir), k=3)
 
