@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockcount.session import ship_package
-
 
 def _label(chunk: pd.DataFrame) -> pd.DataFrame:
     """Node rows of ``chunk`` with ``_comp`` = smallest node id of their component."""
@@ -74,7 +72,6 @@ def component_labels(nodes: DataFrame, edges: DataFrame, group_cols: list[str])
     payload columns; ``edges`` needs ``group_cols`` and string ``_a``, ``_b``.
     Returns the node rows with a string column ``_comp``.
     """
-    ship_package(nodes.sparkSession)
     payload = [c for c in nodes.columns if c not in group_cols and c != "_id"]
     n = nodes.select(*group_cols, F.lit("n").alias("_kind"), "_id",
                      F.lit(None).cast("string").alias("_a"),

@@ -52,42 +52,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/stockcount/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers that run pandas UDFs.
-
-    When the package is installed on every node (the normal deployment, or
-    ``spark-submit --py-files``) this does nothing.  When it runs from a
-    source checkout, a zip of it is written once per application below
-    :func:`shared_dir` and added with ``addPyFile``.
-    """
-    import importlib.util
-    import os
-    import zipfile
-
-    flag = "spark.stockcount.shipped"
-    if spark.conf.get(flag, "false") == "true":
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    if "site-packages" in pkg_dir or "dist-packages" in pkg_dir:
-        spark.conf.set(flag, "true")
-        return
-    target = run_dir(spark, "pyfiles")
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "stockcount.zip")
-    root = os.path.dirname(pkg_dir)
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, root))
-    assert importlib.util.find_spec("stockcount") is not None
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set(flag, "true")
-
-
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
