@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockcount.llm.common import drop_documents, stored
 
 GRAM = 8                  # bytes; one 64-bit number holds a gram
-BUFFER = 4_000_000        # documents are scanned together in buffers of about this many bytes
+BUFFER = 2_000_000        # documents are scanned together in buffers of about this many bytes
 ITEMS = 20_000            # benchmark items compared in one pass over the documents
 WALKS, TABLES, SAMPLED = 8, 16, 5
 SLOT_BITS = 21            # size of the table that finds grams of items quickly

@@ -18,7 +18,7 @@ HIDDEN, CLASSES, MEMBERS = 16, 32, 32
 VOCABULARY = CLASSES * MEMBERS     # the model's outputs: any other word, the end, and the most frequent words
 FREQUENT = 65_536                  # words whose counts every task holds; the others' are joined
 WINDOW, STREAMS = 16, 512          # steps of truncated backpropagation, documents trained side by side
-KNOWN = 1_000_000                  # words a task remembers
+KNOWN = 400_000                    # words a task remembers
 END = 0                            # the rank of the end token among frequent words
 OTHER = 1                          # the model's output for words outside its vocabulary
 
@@ -264,6 +264,7 @@ def score_documents(docs: DataFrame, train: Callable[[int | None], bool] = lambd
     sent = spark.sparkContext.broadcast((ranks, frequent, weights, {}))
     trained = docs.mapInArrow(_train(sent, train, rate), "place long, value double, weight long")
     trained = trained.groupBy("place").agg((F.sum("value") / F.sum("weight")).alias("value")).toPandas()
+    sent.unpersist()
     if len(trained):
         flat, at = trained.sort_values("place")["value"].to_numpy(np.float32), 0
         for k, v in weights.items():
@@ -274,6 +275,7 @@ def score_documents(docs: DataFrame, train: Callable[[int | None], bool] = lambd
         _score(sent), "doc_id long, held_out boolean, n_tokens long, known long, counts double, model double, "
                       "others long, other_counts double, rare array<long>").withColumn("row", F.monotonically_increasing_id()),
         "model-scores")
+    sent.unpersist()
     rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row")
             .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_counts")))
     in_model = frequent[:VOCABULARY - 1]

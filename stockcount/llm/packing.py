@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockcount.llm.common import sized, stored
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 
 def word_encoder(tokenizer_json: str, known: dict[str, bytes]):
@@ -176,6 +176,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_i
         "doc_id long, start long, length long, ids array<int>, doc_tokens long, kind long, place long")
     # Stored once, so that ranks stay the same whatever is computed again.
     pieces = stored(pieces.withColumn("part", F.spark_partition_id()), "pieces")
+    tokenizer.unpersist()
     tallies = stored(pieces.groupBy("kind", "part").agg(F.count("*").alias("n")), "piece-counts")
     before = stored(tallies.withColumn("before", F.sum("n").over(W.partitionBy("kind").orderBy("part")) - F.col("n"))
                     .drop("n"), "piece-ranks")
