@@ -27,7 +27,7 @@ from stockcount.schemas import TASK_KEY
 
 # Relative standard deviation of the HyperLogLog++ estimate: 2^14 registers
 # per group (about 12 KB), so a 5% error is five standard errors away.
-REACH_RSD = 0.01
+REACH_LOG2_BUCKETS = 14
 
 # percentile_approx accuracy: rank error at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -40,11 +40,12 @@ FREQUENT_COUNTERS = 2_000
 Z_95 = 1.959963984540054
 
 
-def approx_worker_location_reach(counts: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
+def approx_worker_location_reach(counts: DataFrame) -> DataFrame:
     """Per (stage, worker): exact count rows and estimated distinct locations."""
     return counts.groupBy("stage", "worker_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.approx_count_distinct("location", rsd).cast("double").alias("approx_locations"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("location", F.lit(REACH_LOG2_BUCKETS))).cast("double")
+        .alias("approx_locations"))
 
 
 def approx_recount_delay_quantiles(steps: DataFrame,
@@ -139,13 +140,15 @@ def wilson_interval(errors: F.Column, n: F.Column, z: float = Z_95) -> tuple[F.C
 
 def sampled_accuracy_estimate(tasks: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
     """Per site: error rate of a ``fraction`` sample of recount tasks and its
-    95% Wilson interval."""
+    95% Wilson interval.  A site whose sampled tasks all lack a verdict has
+    ``sampled`` 0 and null rates."""
     s = with_location_parts(with_qty_variance(tasks) if "is_error" not in tasks.columns else tasks)
     s = s.filter(in_sample(TASK_KEY, fraction, seed))
     agg = s.groupBy("site").agg(F.count("is_error").alias("sampled"),
                                 F.count_if(F.col("is_error")).alias("errors"))
-    agg = agg.filter(F.col("sampled") > 0)
-    lo, hi = wilson_interval(F.col("errors"), F.col("sampled"))
-    rate = F.col("errors") / F.col("sampled")
+    judged = F.nullif("sampled", F.lit(0))
+    lo, hi = wilson_interval(F.col("errors"), judged)
+    rate = F.col("errors") / judged
     return agg.select("site", "sampled", rate.alias("est_error_rate"),
-                      F.least(lo, rate).alias("ci_low"), F.greatest(hi, rate).alias("ci_high"))
+                      F.when(judged.isNotNull(), F.least(lo, rate)).alias("ci_low"),
+                      F.when(judged.isNotNull(), F.greatest(hi, rate)).alias("ci_high"))

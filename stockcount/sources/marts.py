@@ -10,11 +10,14 @@ never becomes visible and the previous one stays in place.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 COMMITS = "_commits"
+SCHEMA = "_schema"
 
 
 def export_mart(df: DataFrame, path: str, fmt: str = "parquet",
@@ -33,15 +36,19 @@ def export_mart(df: DataFrame, path: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    # Readers skip folders that start with an underscore.
+    df.sparkSession.createDataFrame([(df.schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{path}/{SCHEMA}")
     return read_mart(df.sparkSession, path, fmt).count()
 
 
 def read_mart(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a mart written by :func:`export_mart`."""
-    reader = spark.read.format(fmt)
+    """Read a mart written by :func:`export_mart`, with the types and column order it had."""
+    schema = T.StructType.fromJson(json.loads(spark.read.text(f"{path}/{SCHEMA}").first()[0]))
+    reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option("inferSchema", True)
-    return reader.load(path)
+        reader = reader.option("header", True)
+    return reader.load(path).select(schema.names)
 
 
 def _fs(spark: SparkSession, path: str):

@@ -21,9 +21,6 @@ from stockcount.session import path_exists
 from stockcount.streaming.sources import (
     DELETED, prepared_stream, read_log_attempts, read_upsert_log, upsert_log_writer)
 
-LATENESS = "4 days"
-
-
 def _start(writer, checkpoint_dir: str):
     return writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
 
@@ -34,7 +31,7 @@ def start_count_ingest(spark: SparkSession, sbc_dir: str, cc_dir: str, out_dir:
                        checkpoint_dir: str, files_per_trigger: int | None = None):
     """Append prepared rows of both logs to a Parquet table, repeated raw rows
     dropped however late they come.  The file sink commits each batch once."""
-    rows = prepared_stream(spark, sbc_dir, cc_dir, None, files_per_trigger)
+    rows = prepared_stream(spark, sbc_dir, cc_dir, files_per_trigger)
     rows = rows.withColumn("work_date", F.to_date("start_ts"))
     return _start(rows.writeStream.format("parquet").option("path", out_dir)
                   .partitionBy("work_date").outputMode("append"), checkpoint_dir)
@@ -48,11 +45,12 @@ def read_count_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_hourly_site_counts(spark: SparkSession, sbc_dir: str, cc_dir: str, out_dir: str,
                              checkpoint_dir: str, files_per_trigger: int | None = None):
-    """Counts and errors per stage, site and event-time hour; rows up to four
-    days late still update their hour."""
+    """Counts and errors per stage, site and event-time hour.  A row updates
+    its hour however late it comes, so the result never depends on the order
+    of arrival; the state is one row per stage, site and hour."""
     rows = with_location_parts(with_qty_variance(
-        prepared_stream(spark, sbc_dir, cc_dir, LATENESS, files_per_trigger)))
-    agg = rows.groupBy("stage", "site", F.window("event_ts", "1 hour")).agg(
+        prepared_stream(spark, sbc_dir, cc_dir, files_per_trigger))).filter(F.col("start_ts").isNotNull())
+    agg = rows.groupBy("stage", "site", F.window("start_ts", "1 hour")).agg(
         F.count(F.lit(1)).alias("counts"), F.count_if(F.col("is_error")).alias("errors"))
     out = agg.select("stage", "site",
                      F.col("window.start").cast("timestamp_ntz").alias("window_start"),
@@ -151,7 +149,7 @@ def start_worker_sessions(spark: SparkSession, sbc_dir: str, cc_dir: str, out_di
     and marks the ones they replace deleted.  No per-worker state is held in
     memory, so a late row of any age bridges the sessions it falls between.
     """
-    rows = prepared_stream(spark, sbc_dir, cc_dir, None, files_per_trigger)
+    rows = prepared_stream(spark, sbc_dir, cc_dir, files_per_trigger)
     batches = work_dir or f"{checkpoint_dir}/batches"
     return _start(rows.writeStream.foreachBatch(_sessions_batch(out_dir, batches, gap_minutes)),
                   checkpoint_dir)
@@ -233,7 +231,7 @@ def start_mismatch_alerts(spark: SparkSession, sbc_dir: str, cc_dir: str, out_di
     row raises the count of alerts already written, and each alert is held
     once, also after a restart.
     """
-    rows = prepared_stream(spark, sbc_dir, cc_dir, None, files_per_trigger)
+    rows = prepared_stream(spark, sbc_dir, cc_dir, files_per_trigger)
     base = work_dir or f"{checkpoint_dir}/work"
     return _start(rows.writeStream.foreachBatch(_alerts_batch(
         out_dir, f"{base}/history", f"{base}/batches", threshold, window_hours)), checkpoint_dir)
@@ -252,7 +250,7 @@ def read_mismatch_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_task_closure(spark: SparkSession, cc_dir: str, out_dir: str, checkpoint_dir: str,
                        files_per_trigger: int | None = None):
     """Keep each recount task's final round and round count up to date."""
-    rows = prepared_stream(spark, None, cc_dir, None, files_per_trigger).dropDuplicates()
+    rows = prepared_stream(spark, None, cc_dir, files_per_trigger).dropDuplicates()
     last = F.max(F.struct(*ROUND_ORDER, *TIE_BREAK)).alias("_last")
     agg = rows.groupBy(*TASK_KEY).agg(last, F.count(F.lit(1)).alias("rounds"))
     out = agg.select(*TASK_KEY, F.col("_last.round_no").alias("round_no"),
@@ -278,11 +276,10 @@ def _late_rows_writer(out_dir: str, delay_minutes: int):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        try:
+        wm = None
+        if path_exists(spark, progress):
             seen = spark.read.parquet(progress).filter(F.col("_batch") < batch_id)
             wm = seen.agg(F.max("max_event_ts")).first()[0]
-        except Exception:
-            wm = None
         rows = with_location_parts(batch)
         limit = F.lit(wm).cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(delay_minutes))
         late = rows.filter(F.col("start_ts") < limit).groupBy("stage", "site").agg(
@@ -300,7 +297,7 @@ def start_late_rows(spark: SparkSession, sbc_dir: str, cc_dir: str, out_dir: str
     """Report, per stage and site, rows whose start lies behind the event-time
     watermark (latest start of earlier batches minus ``delay_minutes``) when
     they arrive; such rows would be dropped by windowed aggregations."""
-    rows = prepared_stream(spark, sbc_dir, cc_dir, None, files_per_trigger)
+    rows = prepared_stream(spark, sbc_dir, cc_dir, files_per_trigger)
     return _start(rows.writeStream.foreachBatch(_late_rows_writer(out_dir, delay_minutes)),
                   checkpoint_dir)
 

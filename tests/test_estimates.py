@@ -92,6 +92,8 @@ def test_sampled_accuracy_intervals(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     got = jobs.sampled_accuracy_estimate(spark, tables_dir).toPandas()
     assert list(got.columns) == ["site", "sampled", "est_error_rate", "ci_low", "ci_high"]
+    assert (got["est_error_rate"].isna() == (got["sampled"] == 0)).all()
+    got = got[got["sampled"] > 0]
     assert ((got["ci_low"] >= 0) & (got["ci_low"] <= got["est_error_rate"])
             & (got["est_error_rate"] <= got["ci_high"]) & (got["ci_high"] <= 1)).all()
     big = got[got["sampled"] >= 200]
