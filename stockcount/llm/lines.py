@@ -131,12 +131,14 @@ def similar_lines(docs: DataFrame, occurrences: DataFrame, shingle: int, least:
     other but to no hub of any band they share stay apart; the cost per line
     is the same however many near copies there are.
     """
-    keys = stored(occurrences.where("bands is not null").select("line", F.explode("bands").alias("band"))
-                  .distinct().repartition("band"), "line-bands")
+    keys = occurrences.where("bands is not null").select("line", F.explode("bands").alias("band"))
+    # Most bands hold one line; only the others' keys are needed again.
+    shared = stored(keys.groupBy("band").agg(F.min("line").alias("low"), F.max("line").alias("high"))
+                    .where("low < high"), "line-bands")
+    members = stored(keys.join(sized(shared), "band").distinct(), "line-candidates")
     picked = [F.min_by("line", F.xxhash64("line", key)) for key in (F.lit(1), F.lit(2), F.lit(3), F.col("band"))]
-    shared = keys.groupBy("band").agg(
-        F.count("*").alias("size"), F.array(F.min("line"), F.max("line"), *picked).alias("hubs")).where("size > 1")
-    members = stored(keys.join(shared, "band"), "line-candidates")
+    hubs = members.groupBy("band").agg(F.array(F.min("low"), F.max("high"), *picked).alias("hubs"))
+    members = stored(members.select("band", "line").join(hubs, "band"), "line-candidates")
     first = stored(members.select("line", F.explode("hubs").alias("hub")).where("line <> hub")
                    .select(F.least("line", "hub").alias("a"), F.greatest("line", "hub").alias("b")).distinct(),
                    "line-pairs")
