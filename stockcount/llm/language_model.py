@@ -128,18 +128,25 @@ def run_window(w: dict, state: np.ndarray, inputs: np.ndarray, targets: np.ndarr
         scores[:active[t]] += logs[ends[t] - active[t]:ends[t]]
     if learn:
         later = np.zeros_like(state)
+        dx = np.empty((ends[-1], 3 * HIDDEN), state.dtype)
+        dg = np.empty_like(dx)
         for t in reversed(range(steps)):
             n = active[t]
             before, z, r, new, gn, _ = saved[t]
-            dh = later[:n] + back[ends[t] - n:ends[t]]
+            at = slice(ends[t] - n, ends[t])
+            dh = later[:n] + back[at]
             dn = dh * (1 - z) * (1 - new * new)
-            dz = dh * (before - new) * z * (1 - z)
-            dr = dn * gn * r * (1 - r)
-            dx = np.concatenate([dz, dr, dn], axis=1)
-            dg = np.concatenate([dz, dr, dn * r], axis=1)
-            np.add.at(grads["x"], inputs[t, :n], dx)
-            grads["u"] += before.T @ dg
-            later[:n] = dh * z + dg @ w["u"].T
+            dx[at, :HIDDEN] = dh * (before - new) * z * (1 - z)
+            dx[at, HIDDEN:2 * HIDDEN] = dn * gn * r * (1 - r)
+            dx[at, 2 * HIDDEN:] = dn
+            dg[at] = dx[at]
+            dg[at, 2 * HIDDEN:] *= r
+            later[:n] = dh * z + dg[at] @ w["u"].T
+        grads["u"] = np.concatenate([s[0] for s in saved]).T @ dg
+        read = np.concatenate([inputs[t, :active[t]] for t in range(steps)])
+        order = np.argsort(read, kind="stable")
+        words, first = np.unique(read[order], return_index=True)
+        grads["x"][words] = np.add.reduceat(dx[order], first)
     return h, scores, grads
 
 
