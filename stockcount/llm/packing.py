@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockcount.llm.common import sized, stored
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 
 
 def word_encoder(tokenizer_json: str, known: dict[str, bytes]):
@@ -69,11 +69,11 @@ def _pieces(tokenizer, end_id: int, size: int, width: int):
         encode = word_encoder(*tokenizer.value)
         counts: dict[int, int] = {}
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for i in range(0, len(ids), 200):
+            for i in range(0, batch.num_rows, 200):
                 rows = []
-                for doc_id, text in zip(ids[i:i + 200], texts[i:i + 200]):
-                    tokens = np.append(encode(text or ""), np.int32(end_id))
+                # One text at a time is a Python string, however large the batch.
+                for doc_id, text in zip(*batch.slice(i, 200).columns):
+                    doc_id, tokens = doc_id.as_py(), np.append(encode(text.as_py() or ""), np.int32(end_id))
                     for start in range(0, len(tokens), size):
                         piece = tokens[start:start + size]
                         kind = -(-len(piece) // width)
