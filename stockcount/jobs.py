@@ -1,7 +1,7 @@
 """Runnable jobs: each reads the raw tables from a folder and returns a result.
 
 Every function here takes ``(spark, tables_dir)``, where ``tables_dir`` holds
-``workers.parquet``, ``sbc_counts.parquet`` and ``cc_counts.parquet``, runs the
+``workers``, ``sbc_counts`` and ``cc_counts`` as ``.parquet`` or ``.csv``, runs the
 preparation and the analysis end to end, and returns the result DataFrame
 without triggering an action (jobs that must write tables write them and
 return what they wrote).  They are the entry points a scheduler calls; the
@@ -119,14 +119,19 @@ def worker_miscount_rate(spark, tables_dir):
 
 # --- quality and dimensions ------------------------------------------------
 
-def audit_rows(spark, tables_dir):
-    return quality.audit_rows(load_counts(spark, tables_dir))
+def audit_rows(spark, tables_dir, out_dir=None):
+    """Counts that break a rule, from the quarantine table written beside the prepared counts."""
+    out_dir = out_dir or run_dir(spark, "audit_rows")
+    ingest_counts(spark, tables_dir, out_dir)
+    return ingest.read_quarantine(spark, out_dir, ingest.ROW_QUARANTINE)
 
 
-def data_quality_report(spark, tables_dir):
-    counts = load_counts(spark, tables_dir)
-    cc = rounds.cc_rows(counts)
-    return quality.data_quality_report(counts, rounds.final_counts(cc), rounds.audit_tasks(cc))
+def data_quality_report(spark, tables_dir, out_dir=None):
+    """Daily shares of rule breaks; writes the prepared counts and both quarantine tables."""
+    out_dir = out_dir or run_dir(spark, "data_quality_report")
+    counts = ingest_counts(spark, tables_dir, out_dir)
+    return quality.data_quality_report(counts, rounds.final_counts(rounds.cc_rows(counts)),
+                                       ingest.read_quarantine(spark, out_dir, ingest.TASK_QUARANTINE))
 
 
 def product_dim(spark, tables_dir):
@@ -171,8 +176,24 @@ def sbc_verification_outcome(spark, tables_dir):
                                              rounds.final_counts(rounds.cc_rows(counts)), within_hours=24)
 
 
+def recount_repeat_shelves(spark, tables_dir):
+    counts = load_counts(spark, tables_dir)
+    return matching.recount_repeat_shelves(matching.sbc_cc_match(
+        matching.sbc_rows(counts), rounds.final_counts(rounds.cc_rows(counts)), within_hours=24))
+
+
+def stock_record_corrections(spark, tables_dir):
+    return locations.stock_record_corrections(load_counts(spark, tables_dir))
+
+
 # --- locations and categories ----------------------------------------------
 
+def first_count_error_map(spark, tables_dir):
+    counts = load_counts(spark, tables_dir)
+    return matching.first_count_error_map(matching.sbc_rows(counts),
+                                          rounds.final_counts(rounds.cc_rows(counts)), within_hours=24)
+
+
 def location_errors(spark, tables_dir):
     return locations.location_errors(load_tasks(spark, tables_dir))
 
@@ -266,6 +287,10 @@ def productivity_loss(spark, tables_dir):
     return operations.productivity_loss(operations.time_loss(load_counts(spark, tables_dir)))
 
 
+def first_round_time_loss(spark, tables_dir):
+    return operations.first_round_time_loss(load_counts(spark, tables_dir, "CC"))
+
+
 def recount_delay(spark, tables_dir):
     return operations.recount_delay(rounds.recount_steps(load_counts(spark, tables_dir, "CC")))
 

@@ -54,9 +54,10 @@ def recount_funnel(cc: DataFrame, tasks: DataFrame) -> DataFrame:
                     F.coalesce("closed", F.lit(0)).cast("bigint").alias("closed"))
 
 
-def time_loss_aggs() -> list[F.Column]:
-    """Base (first count) and rework (recount) counts and minutes."""
-    sbc, cc = F.col("stage") == STAGE_SBC, F.col("stage") == STAGE_CC
+def time_loss_aggs(sbc: F.Column | None = None, cc: F.Column | None = None) -> list[F.Column]:
+    """Counts and minutes of base work (by default first counts) and rework (recounts)."""
+    if sbc is None:
+        sbc, cc = F.col("stage") == STAGE_SBC, F.col("stage") == STAGE_CC
     return [
         F.count_if(sbc).alias("base_counts"),
         F.coalesce(F.sum(F.when(sbc, F.col("minutes"))), F.lit(0)).cast("bigint").alias("base_minutes"),
@@ -83,15 +84,29 @@ def time_loss(counts: DataFrame, by: tuple[str, ...] = ("work_date",)) -> DataFr
     return g.withColumn("rework_share", rework_share(F.col("base_minutes"), F.col("rework_minutes")))
 
 
+def _productivity() -> list[F.Column]:
+    b, bm, rm = F.col("base_counts"), F.col("base_minutes"), F.col("rework_minutes")
+    return [lost_counts(b, bm, rm).alias("lost_counts"),
+            positive_ratio(F.lit(60) * b, bm).alias("base_per_hour"),
+            positive_ratio(F.lit(60) * b, bm + rm).alias("effective_per_hour")]
+
+
 def productivity_loss(loss: DataFrame) -> DataFrame:
     """Rework minutes as first counts forgone, and hourly pace with and
     without the rework time."""
-    b, bm, rm = F.col("base_counts"), F.col("base_minutes"), F.col("rework_minutes")
-    return loss.select(
-        "work_date",
-        lost_counts(b, bm, rm).alias("lost_counts"),
-        positive_ratio(F.lit(60) * b, bm).alias("base_per_hour"),
-        positive_ratio(F.lit(60) * b, bm + rm).alias("effective_per_hour"))
+    return loss.select("work_date", *_productivity())
+
+
+def first_round_time_loss(cc: DataFrame) -> DataFrame:
+    """Time and productivity lost inside recounting, per day a round starts.
+
+    Rounds two and up are rework; first rounds, and rounds without a number,
+    are the base work they are measured against.
+    """
+    again = F.coalesce(F.col("round_no") >= 2, F.lit(False))
+    loss = with_work_duration(cc).groupBy("work_date").agg(*time_loss_aggs(~again, again))
+    loss = loss.withColumn("rework_share", rework_share(F.col("base_minutes"), F.col("rework_minutes")))
+    return loss.select("*", *_productivity())
 
 
 def recount_delay(steps: DataFrame, by: tuple[str, ...] = ("zone",)) -> DataFrame:

@@ -3,8 +3,8 @@
 The prepared table is what every report reads, so the raw logs are parsed and
 de-duplicated once.  Rows that break a data rule are listed in a quarantine
 table beside it (rows and tasks), but stay in the prepared table: nothing is
-silently dropped.  Writing uses dynamic partition overwrite, so rerunning
-the ingest for some days replaces exactly those days' partitions.
+silently dropped.  Only the days of a run are replaced, and a day that has no
+rows left is replaced by an empty one.
 """
 
 from __future__ import annotations
@@ -17,16 +17,36 @@ from pyspark.sql import functions as F
 from stockcount.operators.prepare import prepare_counts
 from stockcount.operators.quality import audit_rows
 from stockcount.operators.rounds import audit_tasks, cc_rows, final_counts
-from stockcount.schemas import COUNT_COLUMNS
+from stockcount.schemas import COUNT_COLUMNS, TASK_KEY
+from stockcount.session import path_exists
 
 COUNTS_TABLE = "counts"
 ROW_QUARANTINE = "quarantine_rows"
 TASK_QUARANTINE = "quarantine_tasks"
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # the folder Spark gives rows without a date
 
 
-def _write_by_day(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("work_date").parquet(path))
+def _days(df: DataFrame) -> set[date | None]:
+    return {r[0] for r in df.select("work_date").distinct().collect()}
+
+
+def _write_by_day(df: DataFrame, path: str, days: list[date] | None) -> None:
+    """Replace ``days`` of the table at ``path`` (all its days if None) by ``df``."""
+    spark = df.sparkSession
+    table = spark.read.schema(df.schema)
+    replaced = set(days or [])
+    if days is None and path_exists(spark, path):
+        replaced = _days(table.parquet(path))
+    # Spark splits the rows of a busy day over several files.
+    (df.hint("rebalance", "work_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("work_date").parquet(path))
+    # Spark replaces the days it has rows for; the others get an empty file.
+    gone = replaced - _days(df) if replaced else set()
+    if not gone and table.parquet(path).isEmpty():
+        gone = {None}
+    for day in gone:
+        (df.drop("work_date").limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .parquet(f"{path}/work_date={day or NO_DATE}"))
 
 
 def ingest_counts(raw_sbc: DataFrame, raw_cc: DataFrame, out_dir: str,
@@ -34,28 +54,32 @@ def ingest_counts(raw_sbc: DataFrame, raw_cc: DataFrame, out_dir: str,
     """Prepare both logs, write them and their quarantine tables by work date.
 
     ``days`` limits the run to counts that started on those dates (a rerun
-    of some days); other days' partitions are left untouched.  Returns the
-    prepared counts as read back from the written table.
+    of some days); other days' counts are left untouched.  A task's rounds can
+    start on different days, so tasks are always audited over all stored
+    rounds.  Returns the prepared counts of the run as read back.
     """
     spark = raw_sbc.sparkSession
     counts = prepare_counts(raw_sbc, raw_cc).withColumn("work_date", F.to_date("start_ts"))
-    if days is not None:
-        counts = counts.filter(F.col("work_date").isin(list(days)))
     counts_path = f"{out_dir}/{COUNTS_TABLE}"
-    _write_by_day(counts, counts_path)
-    stored = read_counts(spark, counts_path)
     if days is not None:
-        stored = stored.filter(F.to_date("start_ts").isin(list(days)))
-    _write_by_day(audit_rows(stored).withColumn("work_date", F.to_date("start_ts")),
-                  f"{out_dir}/{ROW_QUARANTINE}")
-    cc = cc_rows(stored)
-    task_days = final_counts(cc).select("plan_id", "location", "product_id",
-                                        F.to_date("first_start_ts").alias("work_date"))
-    _write_by_day(audit_tasks(cc).join(task_days, ["plan_id", "location", "product_id"]),
-                  f"{out_dir}/{TASK_QUARANTINE}")
-    return stored
+        counts = counts.filter(F.col("work_date").isin(list(days)))
+    _write_by_day(counts, counts_path, days)
+    stored = spark.read.schema(counts.schema).parquet(counts_path)
+    run = stored if days is None else stored.filter(F.col("work_date").isin(list(days)))
+    run = run.select(COUNT_COLUMNS)
+    _write_by_day(audit_rows(run).withColumn("work_date", F.to_date("start_ts")),
+                  f"{out_dir}/{ROW_QUARANTINE}", days)
+    cc = cc_rows(stored.select(COUNT_COLUMNS))
+    task_days = final_counts(cc).select(*TASK_KEY, F.to_date("first_start_ts").alias("work_date"))
+    _write_by_day(audit_tasks(cc).join(task_days, TASK_KEY), f"{out_dir}/{TASK_QUARANTINE}", None)
+    return run
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """The prepared count table, in its declared column order."""
     return spark.read.parquet(path).select(COUNT_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """Rule breaks listed by :func:`ingest_counts` in ``table``, without their folder's date."""
+    return spark.read.parquet(f"{out_dir}/{table}").drop("work_date")

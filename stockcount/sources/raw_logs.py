@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockcount import schemas
+from stockcount.session import path_exists
 
 
 class SchemaMismatch(ValueError):
@@ -39,7 +40,7 @@ def _read(spark: SparkSession, path: str, expected: T.StructType, what: str,
         raise ValueError(f"unsupported format {fmt!r}")
     # CSV: read every column as text (ids keep leading zeros), map headers,
     # then cast the integer columns with try_cast so a bad cell becomes null.
-    raw = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+    raw = spark.read.option("header", True).option("encoding", "UTF-8").option("escape", '"').csv(path)
     renamed = raw.toDF(*[(headers or {}).get(c.lstrip("\ufeff"), c.lstrip("\ufeff"))
                          for c in raw.columns])
     names = [f.name for f in expected.fields]
@@ -69,10 +70,14 @@ def read_cc_counts(spark: SparkSession, path: str, fmt: str | None = None) -> Da
 
 
 def read_log_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The three tables stored as ``<name>.parquet`` in one folder."""
-    base = tables_dir.rstrip("/")
+    """The three tables stored as ``<name>.parquet``, else ``<name>.csv``, in one folder."""
+    def path(name: str) -> str:
+        stem = f"{tables_dir.rstrip('/')}/{name}"
+        return f"{stem}.csv" if path_exists(spark, f"{stem}.csv") and not path_exists(
+            spark, f"{stem}.parquet") else f"{stem}.parquet"
+
     return {
-        "workers": read_workers(spark, f"{base}/workers.parquet"),
-        "sbc_counts": read_sbc_counts(spark, f"{base}/sbc_counts.parquet"),
-        "cc_counts": read_cc_counts(spark, f"{base}/cc_counts.parquet"),
+        "workers": read_workers(spark, path("workers")),
+        "sbc_counts": read_sbc_counts(spark, path("sbc_counts")),
+        "cc_counts": read_cc_counts(spark, path("cc_counts")),
     }
