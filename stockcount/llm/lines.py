@@ -15,6 +15,10 @@ from stockcount.llm.common import components, sized, stored
 # Lines are signed in groups of about this many characters and lines, and
 # hashed in steps of this many shingles, which bounds memory for any input.
 GROUP_CHARS, GROUP_LINES, STEP = 2_000_000, 10_000, 1_000_000
+# Lines are compared all with all in blocks of about this many characters, where
+# each line counts as some more, and this many shingles at a time.
+BLOCK, LINE, COLUMNS = 100_000, 200, 4096
+
 
 def signatures(lines: list[str], shingle: int, size: int) -> np.ndarray:
     """MinHash signatures, one row of ``size`` values per line.
@@ -96,18 +100,19 @@ def _bands(shingle: int, bands: int, rows: int):
     return run
 
 
-def _similar(shingle: int, least: float):
-    def shingles(line: str) -> set[str]:
-        return {line[i:i + shingle] for i in range(max(len(line) - shingle, 0) + 1)}
+def _shingles(line: str, shingle: int) -> set[str]:
+    return {line[i:i + shingle] for i in range(max(len(line) - shingle, 0) + 1)}
+
 
+def _similar(shingle: int, least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, known = None, set()
         for batch in batches:
             found = []
             for i, (x, y) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
                 if x != last:
-                    last, known = x, shingles(x)
-                other = shingles(y)
+                    last, known = x, _shingles(x, shingle)
+                other = _shingles(y, shingle)
                 if min(len(known), len(other)) >= least * max(len(known), len(other)):
                     shared = len(known & other)
                     if shared >= least * (len(known) + len(other) - shared):
@@ -116,20 +121,115 @@ def _similar(shingle: int, least: float):
     return run
 
 
+def shared_counts(x: list[set[str]], y: list[set[str]]) -> np.ndarray:
+    """How many members each set of ``x`` shares with each of ``y``."""
+    place = {s: i for i, s in enumerate(set().union(*x) & set().union(*y))}
+    sides = []
+    for sets in (x, y):
+        at = [[place[s] for s in one if s in place] for one in sets]
+        sides.append((len(sets), np.repeat(np.arange(len(sets)), [len(a) for a in at]),
+                      np.array([i for a in at for i in a], np.int64)))
+    total = np.zeros((len(x), len(y)))
+    for start in range(0, len(place), COLUMNS):
+        width, parts = min(COLUMNS, len(place) - start), []
+        for n, rows, columns in sides:
+            inside = (columns >= start) & (columns < start + width)
+            parts.append(np.zeros((n, width), np.float32))
+            parts[-1][rows[inside], columns[inside] - start] = 1
+        total += parts[0] @ parts[1].T
+    return total
+
+
+def _linked(shingle: int, least: float):
+    def links(rows: list[tuple]) -> Iterator[tuple[int, int]]:
+        sides = []
+        for side in (0, 1):
+            own = [(group, _shingles(text, shingle)) for _, at, group, text in rows if at == side]
+            sides.append(own or sides[0])  # a block compared with itself comes once
+        (a, x), (b, y) = (zip(*side) for side in sides)
+        shared = shared_counts(x, y)
+        sizes = np.array([len(s) for s in x])[:, None] + np.array([len(s) for s in y])
+        a, b = np.array(a, np.int64), np.array(b, np.int64)
+        i, j = np.nonzero((shared >= least * (sizes - shared)) & (a[:, None] != b))
+        root: dict[int, int] = {}
+
+        def top(group: int) -> int:
+            while group in root:
+                group = root[group]
+            return group
+
+        # Links that others already imply are left out, so they are fewer than the lines.
+        for u, v in set(zip(a[i].tolist(), b[j].tolist())):
+            u, v = top(u), top(v)
+            if u != v:
+                root[max(u, v)] = min(u, v)
+                yield u, v
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+
+        def flush() -> pa.RecordBatch:
+            found = list(links(rows))
+            return pa.record_batch([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if rows and row[0] != rows[0][0]:
+                    yield flush()
+                    rows = []
+                rows.append(row)
+        if rows:
+            yield flush()
+    return run
+
+
 def _doc() -> Column:
     # Rows that repeat an id with another text are documents of their own.
     return F.xxhash64("doc_id", "text")
 
 
+def _links_between(rest: DataFrame, texts: DataFrame, groups: DataFrame, shingle: int, least: float) -> DataFrame:
+    """Links ``a``-``b`` between groups: all pairs of similar lines of ``rest`` that share a band but no group.
+
+    ``rest`` has ``band``, ``line``; ``groups`` has the groups found so far, as
+    ``node``, ``component``.  The lines of a band are dealt into blocks of
+    bounded size, those of a large group into blocks of their own, and every
+    two blocks are compared in one step, unless all their lines are one group.
+    """
+    rest = stored(rest.join(sized(groups), F.col("line") == F.col("node"), "left")
+                  .select("band", "line", F.coalesce("component", "line").alias("group")), "line-rest")
+    several = stored(rest.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                     .where("low < high").select("band"), "line-bands")
+    rest = stored(rest.join(sized(several), "band").join(texts, "line"), "line-rest")
+    weights = rest.groupBy("band", "group").agg(F.sum(F.length("content") + LINE).alias("weight"))
+    weights = stored(weights.withColumn("pool", F.when(F.col("weight") > BLOCK / 2, F.col("group")).otherwise(F.lit(0))),
+                     "line-weights")
+    pools = weights.groupBy("band", "pool").agg(F.ceil(F.sum("weight") / BLOCK).alias("parts"))
+    pools = stored(weights.join(pools, ["band", "pool"]).select("band", "group", "pool", "parts"), "line-pools")
+    block = F.xxhash64("pool", F.pmod(F.xxhash64("line"), "parts"))
+    rest = stored(rest.join(sized(pools), ["band", "group"]).select("band", block.alias("block"), "group", "content"),
+                  "line-blocks")
+    blocks = stored(rest.groupBy("band", "block").agg(F.min("group").alias("low"), F.max("group").alias("high")),
+                    "line-blocks")
+    others = blocks.select("band", *[F.col(c).alias(f"other_{c}") for c in ("block", "low", "high")])
+    pairs = blocks.join(others, "band").where(
+        (F.col("block") <= F.col("other_block")) & (F.least("low", "other_low") < F.greatest("high", "other_high")))
+    sides = F.array(*[F.struct(F.col(c).alias("block"), F.lit(i).alias("side")) for i, c in enumerate(("block", "other_block"))])
+    sides = stored(pairs.select("band", F.xxhash64("band", "block", "other_block").alias("pair"),
+                                (F.col("block") == F.col("other_block")).alias("own"), F.explode(sides).alias("at"))
+                   .where("not own or at.side = 0").select("band", "pair", "at.*"), "line-block-pairs")
+    sent = rest.join(sized(sides), ["band", "block"]).select("pair", "side", "group", "content")
+    return sent.repartition("pair").sortWithinPartitions("pair").mapInArrow(_linked(shingle, least), "a long, b long")
+
+
 def similar_lines(docs: DataFrame, occurrences: DataFrame, shingle: int, least: float) -> DataFrame:
     """Components of similar lines, as ``node``, ``component`` (names of lines).
 
     Lines that share a band key are candidates.  In each band every line is
-    compared with six lines of it: the smallest and largest name and some
-    that a hash picks, one of them anew in every band.  In bands of three
-    lines these are all pairs.  In larger ones, lines that are similar to each
-    other but to no hub of any band they share stay apart; the cost per line
-    is the same however many near copies there are.
+    first compared with up to six hubs: the smallest and largest name and some
+    that a hash picks, one of them anew in every band.  This joins most near
+    copies at a cost per line that doesn't depend on their number.  Then all
+    other pairs of a band are compared whose lines are still apart.
     """
     keys = occurrences.where("bands is not null").select("line", F.explode("bands").alias("band"))
     # Most bands hold one line; only the others' keys are needed again.
@@ -150,7 +250,12 @@ def similar_lines(docs: DataFrame, occurrences: DataFrame, shingle: int, least:
 
     sides = (first.join(texts.select(F.col("line").alias("b"), F.col("content").alias("y")), "b")
              .join(texts.select(F.col("line").alias("a"), F.col("content").alias("x")), "a"))
-    return components(sides.select("a", "b", "x", "y").mapInArrow(_similar(shingle, least), "a long, b long"))
+    groups = components(sides.select("a", "b", "x", "y").mapInArrow(_similar(shingle, least), "a long, b long"))
+    rest = members.where(~F.array_contains("hubs", F.col("line"))).select("band", "line")
+    joined = components(_links_between(rest, texts, groups, shingle, least))
+    wider = joined.select(F.col("node").alias("component"), F.col("component").alias("wider"))
+    return (groups.join(sized(wider), "component", "left").select("node", F.coalesce("wider", "component").alias("component"))
+            .unionByName(joined))
 
 
 def dedup_lines(docs: DataFrame, shingle: int = 10, least: float = 0.8, bands: int = 12, rows: int = 5) -> DataFrame:
