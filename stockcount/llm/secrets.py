@@ -66,6 +66,11 @@ def test_randomness(tokens: DataFrame) -> DataFrame:
     more often than names do.  Serial correlation: neighbours in a random
     string are unrelated, unlike in alphabets and counters; a string that
     fails this test gets ``p`` 1.
+
+    With few symbols, chi-squared alone can't tell a short random string from
+    text, so hex and base32 strings are judged by the sum of both tests
+    (Stouffer).  In the full alphabet names in mixed case change as often as
+    random strings do, so there both tests have to agree.
     """
     symbols = F.split("content", "")
     tokens = tokens.withColumn("symbols", F.filter(symbols, lambda c: c != "")).withColumn("n", F.length("content"))
@@ -91,7 +96,8 @@ def test_randomness(tokens: DataFrame) -> DataFrame:
     dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: F.coalesce(x * y, F.lit(0.0))), F.lit(0.0), lambda s, x: s + x)
     serial = dot(F.slice("off", F.lit(2), F.col("n")), F.col("off")) / F.greatest(dot(F.col("off"), F.col("off")), F.lit(1e-9))
     unrelated = F.abs(serial) * F.sqrt("n") <= 3
-    p = F.greatest(_upper_tail(F.col("chi_z")), _upper_tail(F.col("runs_z")))
+    both = F.greatest(_upper_tail(F.col("chi_z")), _upper_tail(F.col("runs_z")))
+    p = F.when(F.col("encoding") < len(ENCODINGS) - 1, _upper_tail((F.col("chi_z") + F.col("runs_z")) / 2 ** 0.5)).otherwise(both)
     return tokens.withColumn("p", F.when(unrelated, p).otherwise(1.0)).drop(
         "symbols", "n", "chi_z", "runs_z", "codes", "mean", "off")
 
