@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -13,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcount.llm.common import stored
+from stockcount.session import run_dir
 
 HIDDEN, CLASSES, MEMBERS = 16, 32, 32
 VOCABULARY = CLASSES * MEMBERS     # the model's outputs: any other word, the end, and the most frequent words
 FREQUENT = 65_536                  # words whose counts every task holds; the others' are joined
 WINDOW, STREAMS = 16, 512          # steps of truncated backpropagation, documents trained side by side
+SHARE = 1_000_000                  # training tokens a task reads before weights are averaged
 KNOWN = 400_000                    # words a task remembers
 END = 0                            # the rank of the end token among frequent words
 OTHER = 1                          # the model's output for words outside its vocabulary
@@ -197,11 +200,10 @@ def _outputs(tokens: np.ndarray) -> np.ndarray:
     return np.where(tokens == END, 0, np.where(tokens < VOCABULARY - 1, tokens + 1, OTHER))
 
 
-def _train(sent, train: Callable[[int | None], bool], rate: float):
+def _train(sent, model, train: Callable[[int | None], bool], rate: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, _, start, known = sent.value
-        w = {k: v.copy() for k, v in start.items()}
-        squares = {k: np.full_like(v, 1e-4) for k, v in w.items()}
+        ranks, _, known = sent.value
+        w, squares = ({k: v.copy() for k, v in part.items()} for part in model.value)
         tokens, seen = _ranked(ranks, known), 0
 
         def learn(grads: dict, n: int) -> None:
@@ -217,24 +219,54 @@ def _train(sent, train: Callable[[int | None], bool], rate: float):
                 run_documents(w, docs[i:i + STREAMS], learn)
             seen += sum(map(len, docs))
         if seen:
-            flat = np.concatenate([v.ravel() for v in w.values()]).astype(np.float64)
+            flat = np.concatenate([v.ravel() for part in (w, squares) for v in part.values()]).astype(np.float64)
             yield pa.record_batch([pa.array(np.arange(len(flat))), pa.array(flat * seen),
                                    pa.array(np.full(len(flat), seen))], ["place", "value", "weight"])
     return run
 
 
-def _score(sent):
+def _trained(docs: DataFrame, sent, weights: dict, total: int, train: Callable[[int | None], bool], rate: float) -> dict:
+    """``weights`` after training on all documents that ``train`` accepts, which have ``total`` tokens.
+
+    The documents are dealt into rounds, and those of a round to tasks that
+    read about ``SHARE`` tokens each.  Every round starts from the average of
+    the last one's tasks, with its step sizes.  Rounds and tasks both grow with
+    the root of the tokens, however the documents were partitioned.
+    """
+    spark, rounds = docs.sparkSession, max(1, math.ceil(math.sqrt(total / SHARE)))
+    tasks = max(1, math.ceil(total / SHARE / rounds))
+    path = run_dir(spark, "training-rounds")
+    dealt = docs.withColumn("round", F.pmod(F.monotonically_increasing_id(), F.lit(rounds)).cast("int"))
+    dealt.write.partitionBy("round").parquet(path)
+    dealt = spark.read.schema(dealt.schema).parquet(path)
+    state = weights, {k: np.full_like(v, 1e-4) for k, v in weights.items()}
+    for i in range(rounds):
+        model = spark.sparkContext.broadcast(state)
+        share = dealt.where(F.col("round") == i).select(*docs.columns).repartition(tasks)
+        places = share.mapInArrow(_train(sent, model, train, rate), "place long, value double, weight long")
+        places = places.groupBy("place").agg((F.sum("value") / F.sum("weight")).alias("value")).toPandas()
+        model.unpersist()
+        if len(places):
+            flat, at, state = places.sort_values("place")["value"].to_numpy(np.float32), 0, ({}, {})
+            for part in state:
+                for k, v in weights.items():
+                    part[k] = flat[at:at + v.size].reshape(v.shape)
+                    at += v.size
+    return state[0]
+
+
+def _score(sent, model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, frequent, w, known = sent.value
+        (ranks, frequent, known), w = sent.value, model.value
         tokens, logs = _ranked(ranks, known), np.log10(frequent + 1.0)
         for batch in batches:
             docs = [tokens(t.as_py()) for t in batch.column(1)]
-            model = run_documents(w, [_outputs(d) for d in docs]) / np.log(10)
+            scores = run_documents(w, [_outputs(d) for d in docs]) / np.log(10)
             often = [d[d < FREQUENT] for d in docs]
             columns = [
                 batch.column(0), pa.array([held_out(i.as_py()) for i in batch.column(0)]),
                 pa.array([len(d) for d in docs], pa.int64()), pa.array([len(d) for d in often], pa.int64()),
-                pa.array([float(logs[d].sum()) for d in often], pa.float64()), pa.array(model),
+                pa.array([float(logs[d].sum()) for d in often], pa.float64()), pa.array(scores),
                 pa.array([int((d >= VOCABULARY - 1).sum()) for d in docs], pa.int64()),
                 pa.array([float(logs[d[d >= VOCABULARY - 1]].sum()) for d in often], pa.float64()),
                 pa.array([d[d >= FREQUENT] for d in docs], pa.list_(pa.int64()))]
@@ -248,8 +280,8 @@ def score_documents(docs: DataFrame, train: Callable[[int | None], bool] = lambd
     """Log10 probability of every row of ``docs`` (``doc_id``, ``text``), learned from the rows ``train`` accepts.
 
     Words are counted over all training documents.  A gated recurrent network
-    then reads all of them: each task trains on its documents from the same
-    start, and the tasks' weights are averaged.  Its output is a word class,
+    then reads all of them, in rounds after which the tasks' weights are
+    averaged; more text means more rounds.  Its output is a word class,
     then a word of the class; a word outside its vocabulary is the output
     "other" times the word's smoothed share of the other words.
 
@@ -268,21 +300,14 @@ def score_documents(docs: DataFrame, train: Callable[[int | None], bool] = lambd
     if total:
         frequent[:len(top)] = top["n"]
     weights = initial_weights(frequent[:max(len(top), 1)], total)
-    sent = spark.sparkContext.broadcast((ranks, frequent, weights, {}))
-    trained = docs.mapInArrow(_train(sent, train, rate), "place long, value double, weight long")
-    trained = trained.groupBy("place").agg((F.sum("value") / F.sum("weight")).alias("value")).toPandas()
-    sent.unpersist()
-    if len(trained):
-        flat, at = trained.sort_values("place")["value"].to_numpy(np.float32), 0
-        for k, v in weights.items():
-            weights[k] = flat[at:at + v.size].reshape(v.shape)
-            at += v.size
-    sent = spark.sparkContext.broadcast((ranks, frequent, weights, {}))
+    sent = spark.sparkContext.broadcast((ranks, frequent, {}))
+    model = spark.sparkContext.broadcast(_trained(docs, sent, weights, total, train, rate))
     scored = stored(docs.mapInArrow(
-        _score(sent), "doc_id long, held_out boolean, n_tokens long, known long, counts double, model double, "
+        _score(sent, model), "doc_id long, held_out boolean, n_tokens long, known long, counts double, model double, "
                       "others long, other_counts double, rare array<long>").withColumn("row", F.monotonically_increasing_id()),
         "model-scores")
     sent.unpersist()
+    model.unpersist()
     rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row")
             .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_counts")))
     in_model = frequent[:VOCABULARY - 1]
