@@ -3,7 +3,9 @@ side of checked size, and connected components."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcount.session import run_dir
@@ -63,3 +65,16 @@ def _digest(edges: DataFrame) -> tuple:
 def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose ``doc_id`` is not in ``dropped``; rows without an id stay."""
     return docs.join(sized(dropped.select("doc_id").distinct()), "doc_id", "left_anti")
+
+
+def finite(vector: str) -> Column:
+    """Whether the array in column ``vector`` is there and holds neither nulls nor non-finite numbers."""
+    return F.col(vector).isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+
+
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Arrays of equal length, as the rows of a matrix."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
