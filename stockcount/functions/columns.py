@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 LOCATION_PATTERN = r"^(\d+)-([0-9A-Z]+)-(\d{2})-(\d)(\d{2})$"
 
 # Time format of both logs; the hour may or may not be zero-padded.
-TIME_PATTERN = r"^(\d{4})-(\d\d)-(\d\d) (\d\d?):(\d\d)$"
+TIME_PATTERN = r"^\d{4}-\d\d-\d\d \d\d?:\d\d$"
 
 # Verdict words of the counting system: ok and mismatch.
 VERDICT_WORDS = {"정상": "ok", "불일치": "mismatch"}
@@ -32,12 +32,8 @@ def strip_space(c: Column) -> Column:
 
 
 def parse_time(c: Column) -> Column:
-    """Parse a logged time to timestamp_ntz; anything malformed becomes null.
-
-    The wall clock is put together from its parts, whatever the session's zone.
-    """
-    parts = [F.regexp_extract(c, TIME_PATTERN, i).try_cast("int") for i in range(1, 6)]
-    return F.when(c.rlike(TIME_PATTERN), F.try_make_timestamp_ntz(*parts, F.lit(0)))
+    """Parse a logged time to timestamp_ntz; anything malformed becomes null."""
+    return F.when(c.rlike(TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def pad_product_id(c: Column) -> Column:

@@ -18,8 +18,9 @@ from stockcount.operators import (
     adjacency, categories, dims, estimates, intervals, locations, matching, models, operations,
     prepare, priority, quality, reliability, rounds, workers)
 from stockcount.plans import ingest, reports
+from stockcount.schemas import COUNT_COLUMNS
 from stockcount.session import run_dir
-from stockcount.sources import read_log_tables
+from stockcount.sources import malformed_records, read_log_tables
 from stockcount.sources.marts import publish_marts
 
 
@@ -337,6 +338,19 @@ def ingest_counts(spark, tables_dir, out_dir=None):
     return ingest.ingest_counts(t["sbc_counts"], t["cc_counts"], out_dir or run_dir(spark, "ingest"))
 
 
+def csv_log_load(spark, tables_dir, out_dir=None):
+    """Prepared counts with worker names from CSV logs.
+
+    Records with too few or too many fields are written to the table
+    ``quarantine_records`` below ``out_dir``.
+    """
+    out_dir = out_dir or run_dir(spark, "csv_log_load")
+    malformed_records(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/{ingest.RECORD_QUARANTINE}")
+    named = workers.with_worker_names(load_counts(spark, tables_dir), load_workers(spark, tables_dir))
+    at = COUNT_COLUMNS.index("worker_id") + 1
+    return named.select(*COUNT_COLUMNS[:at], "worker_name", *COUNT_COLUMNS[at:])
+
+
 def _prepared(spark, tables_dir, out_dir, stages="both"):
     t = _tables(spark, tables_dir)
     return reports.prepare_inputs(t["sbc_counts"] if stages == "both" else None,

@@ -23,6 +23,7 @@ from stockcount.session import path_exists
 COUNTS_TABLE = "counts"
 ROW_QUARANTINE = "quarantine_rows"
 TASK_QUARANTINE = "quarantine_tasks"
+RECORD_QUARANTINE = "quarantine_records"  # records of CSV logs that don't fit the columns
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # the folder Spark gives rows without a date
 
 
