@@ -53,6 +53,23 @@ def prefix_max(df: DataFrame, key: list[str], order: str, bucket: str,
     return joined.withColumn(out, F.greatest("_local", "_carry")).drop("_v", "_local", "_carry")
 
 
+def previous_row(df: DataFrame, key: list[str], order: list[str], bucket: str,
+                 fields: list[str], out: str) -> DataFrame:
+    """Add ``out``: ``fields`` (a struct) of the row before in ``order`` among
+    rows of the same ``key``; null for the first.
+
+    ``bucket`` must be monotone in ``order``.  The first row of a bucket takes
+    the last one of the bucket before.  Rows equal in ``order`` must be equal in
+    ``fields`` for the result to be determined.
+    """
+    near = F.lag(F.struct(*fields)).over(Window.partitionBy(*key, bucket).orderBy(*order))
+    last = df.groupBy(*key, bucket).agg(F.max(F.struct(*order, *[F.col(c).alias(f"_{c}") for c in fields])).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy(*key).orderBy(bucket)).alias("_before")
+    joined = df.withColumn("_near", near).join(last.select(*key, bucket, before), [*key, bucket])
+    carried = F.when(F.col("_before").isNotNull(), F.struct(*[F.col(f"_before._{c}").alias(c) for c in fields]))
+    return joined.withColumn(out, F.coalesce("_near", carried)).drop("_near", "_before")
+
+
 def merge_intervals(df: DataFrame, key: list[str], start: str, finish: str,
                     gap_minutes: int = 0, out: str = "block_start",
                     gap_closes: bool = False) -> DataFrame:

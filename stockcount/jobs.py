@@ -15,8 +15,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcount.operators import (
-    adjacency, categories, dims, estimates, intervals, locations, matching, models, operations,
-    prepare, priority, quality, reliability, rounds, workers)
+    adjacency, backlog, categories, dims, estimates, intervals, locations, matching, models, operations,
+    prepare, priority, quality, reliability, rounds, transfers, workers)
 from stockcount.plans import ingest, reports
 from stockcount.schemas import COUNT_COLUMNS
 from stockcount.session import run_dir
@@ -153,6 +153,10 @@ def worker_floor_time(spark, tables_dir):
     return intervals.worker_floor_time(load_counts(spark, tables_dir))
 
 
+def worker_move_time(spark, tables_dir):
+    return intervals.worker_move_time(load_counts(spark, tables_dir), longest_minutes=30)
+
+
 def worker_sessions(spark, tables_dir):
     return intervals.worker_sessions(load_counts(spark, tables_dir), gap_minutes=30)
 
@@ -187,6 +191,24 @@ def stock_record_corrections(spark, tables_dir):
     return locations.stock_record_corrections(load_counts(spark, tables_dir))
 
 
+def stock_transfer_list(spark, tables_dir, out_dir=None):
+    """Surplus shelves that can make up for short ones.
+
+    Shelves with units left over or still missing are written to the table
+    ``unmatched_units`` below ``out_dir``.
+    """
+    out_dir = out_dir or run_dir(spark, "stock_transfer_list")
+    transfers.match_units(stock_record_corrections(spark, tables_dir)).write.mode("overwrite").parquet(f"{out_dir}/matched_units")
+    matched = spark.read.parquet(f"{out_dir}/matched_units")
+    transfers.unmatched_units(matched).write.mode("overwrite").parquet(f"{out_dir}/unmatched_units")
+    return transfers.transfers(matched)
+
+
+def recount_backlog(spark, tables_dir):
+    counts = load_counts(spark, tables_dir)
+    return backlog.recount_backlog(matching.sbc_rows(counts), rounds.final_counts(rounds.cc_rows(counts)))
+
+
 # --- locations and categories ----------------------------------------------
 
 def first_count_error_map(spark, tables_dir):

@@ -27,7 +27,7 @@ _SHARED = [
 ]
 
 # Queries that embed another query's statement as a subquery.
-_EMBEDDED = {"audit_rows", "audit_tasks", "sbc_cc_match", "time_loss", "worker_productivity",
+_EMBEDDED = {"audit_rows", "audit_tasks", "stock_record_corrections", "sbc_cc_match", "time_loss", "worker_productivity",
              "worker_error_rate", "worker_contribution", "worker_types", "worker_risk_rank"}
 
 _ATASKS = ("SELECT t.*, a.site, a.zone, a.bay, a.level, a.slot, "
