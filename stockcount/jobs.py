@@ -15,7 +15,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcount.operators import (
-    adjacency, backlog, categories, dims, estimates, intervals, locations, matching, models, operations,
+    adjacency, backlog, categories, causes, dims, estimates, intervals, locations, matching, models, operations,
     prepare, priority, quality, reliability, rounds, transfers, workers)
 from stockcount.plans import ingest, reports
 from stockcount.schemas import COUNT_COLUMNS
@@ -450,6 +450,14 @@ def mismatch_risk_model(spark, tables_dir, model_dir=None, cutoff=RISK_CUTOFF):
     return models.score_mismatch_risk(spark, counts, cutoff + datetime.timedelta(days=1), model_dir)
 
 
+def error_cause_effects(spark, tables_dir, out_dir=None):
+    """What each worker, zone, level, category and hour adds to first-count errors, the others held equal."""
+    path = f"{out_dir or run_dir(spark, 'error_cause_effects')}/cells"
+    causes.factor_cells(load_counts(spark, tables_dir, "SBC")).write.mode("overwrite").parquet(path)
+    cells = spark.read.parquet(path)
+    return causes.error_cause_effects(cells, causes.fit_effects(cells))
+
+
 def cc_volume_forecast(spark, tables_dir):
     counts = load_counts(spark, tables_dir)
     tasks = rounds.final_counts(rounds.cc_rows(counts))
