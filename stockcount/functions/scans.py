@@ -20,6 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows of a group whose places cut it into parts for ranking.
+CUTS = 128
+
 EPOCH = "1970-01-01 00:00:00"
 
 
@@ -70,6 +73,28 @@ def previous_row(df: DataFrame, key: list[str], order: list[str], bucket: str,
     return joined.withColumn(out, F.coalesce("_near", carried)).drop("_near", "_before")
 
 
+def ranked(df: DataFrame, group: list[str], order: list[Column], out: str) -> DataFrame:
+    """Add ``out``: each row's number (from 1) within its group in ascending ``order``.
+
+    A few rows of each group, picked by hash, cut it into parts of similar size.
+    Rows are numbered within their part, after the sizes of the parts before, so
+    no task sorts a whole group.  ``df`` is read three times; store it first if
+    it is costly.
+    """
+    rows = df.withColumn("_place", F.struct(*order))
+    pick = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("_place"), "_place"))
+    cuts = rows.withColumn("_pick", pick).where(F.col("_pick") <= CUTS).groupBy(*group).agg(F.collect_list("_place").alias("_cuts"))
+    # One row per group, with at most CUTS places.
+    parts = rows.join(F.broadcast(cuts), group).withColumn(
+        "_part", F.size(F.filter("_cuts", lambda cut: cut < F.col("_place")))).drop("_cuts")
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = parts.groupBy(*group, "_part").agg(F.count(F.lit(1)).alias("_size")).select(
+        *group, "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    number = F.row_number().over(Window.partitionBy(*group, "_part").orderBy("_place"))
+    numbered = parts.withColumn("_number", number).join(F.broadcast(sizes), [*group, "_part"])
+    return numbered.withColumn(out, (F.col("_before") + F.col("_number")).cast("int")).drop("_place", "_part", "_number", "_before")
+
+
 def merge_intervals(df: DataFrame, key: list[str], start: str, finish: str,
                     gap_minutes: int = 0, out: str = "block_start",
                     gap_closes: bool = False) -> DataFrame:

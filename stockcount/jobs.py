@@ -91,8 +91,10 @@ def worker_types(spark, tables_dir):
     return workers.worker_types(load_counts(spark, tables_dir))
 
 
-def worker_risk_rank(spark, tables_dir):
-    return workers.worker_risk_rank(load_counts(spark, tables_dir), min_counts=1)
+def worker_risk_rank(spark, tables_dir, out_dir=None):
+    sums = reports.stored(workers.worker_sums(load_counts(spark, tables_dir)),
+                          f"{out_dir or run_dir(spark, 'worker_risk_rank')}/worker_sums")
+    return workers.worker_risk_rank(sums, min_counts=1)
 
 
 def worker_learning_curve(spark, tables_dir):
@@ -198,8 +200,7 @@ def stock_transfer_list(spark, tables_dir, out_dir=None):
     ``unmatched_units`` below ``out_dir``.
     """
     out_dir = out_dir or run_dir(spark, "stock_transfer_list")
-    transfers.match_units(stock_record_corrections(spark, tables_dir)).write.mode("overwrite").parquet(f"{out_dir}/matched_units")
-    matched = spark.read.parquet(f"{out_dir}/matched_units")
+    matched = reports.stored(transfers.match_units(stock_record_corrections(spark, tables_dir)), f"{out_dir}/matched_units")
     transfers.unmatched_units(matched).write.mode("overwrite").parquet(f"{out_dir}/unmatched_units")
     return transfers.transfers(matched)
 
@@ -452,9 +453,8 @@ def mismatch_risk_model(spark, tables_dir, model_dir=None, cutoff=RISK_CUTOFF):
 
 def error_cause_effects(spark, tables_dir, out_dir=None):
     """What each worker, zone, level, category and hour adds to first-count errors, the others held equal."""
-    path = f"{out_dir or run_dir(spark, 'error_cause_effects')}/cells"
-    causes.factor_cells(load_counts(spark, tables_dir, "SBC")).write.mode("overwrite").parquet(path)
-    cells = spark.read.parquet(path)
+    cells = reports.stored(causes.factor_cells(load_counts(spark, tables_dir, "SBC")),
+                           f"{out_dir or run_dir(spark, 'error_cause_effects')}/cells")
     return causes.error_cause_effects(cells, causes.fit_effects(cells))
 
 

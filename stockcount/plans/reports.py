@@ -27,15 +27,16 @@ class Prepared:
     out_dir: str
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def prepare_inputs(raw_sbc: DataFrame | None, raw_cc: DataFrame, out_dir: str) -> Prepared:
     """Write prepared counts and tasks below ``out_dir`` and read them back."""
-    counts = _stored(prepare_counts(raw_sbc, raw_cc), f"{out_dir}/input_counts")
-    tasks = _stored(rounds.final_counts(rounds.cc_rows(counts)), f"{out_dir}/input_tasks")
+    counts = stored(prepare_counts(raw_sbc, raw_cc), f"{out_dir}/input_counts")
+    tasks = stored(rounds.final_counts(rounds.cc_rows(counts)), f"{out_dir}/input_tasks")
     return Prepared(counts, tasks, out_dir)
 
 
@@ -45,9 +46,13 @@ def _mart(p: Prepared, name: str, df: DataFrame) -> DataFrame:
     return read_mart(df.sparkSession, path)
 
 
+def _worker_sums(p: Prepared) -> DataFrame:
+    return stored(workers.worker_sums(p.counts), f"{p.out_dir}/input_worker_sums")
+
+
 def worker_kpi_report(p: Prepared, worker_table: DataFrame) -> DataFrame:
     """Worker KPI and risk mart (mismatches reported, not mistakes proved)."""
-    return _mart(p, "worker_kpi_report", workers.worker_kpi_mart(p.counts, worker_table))
+    return _mart(p, "worker_kpi_report", workers.worker_kpi_mart(_worker_sums(p), worker_table))
 
 
 def location_error_report(p: Prepared) -> DataFrame:
@@ -96,7 +101,7 @@ def dashboard_marts(p: Prepared, worker_table: DataFrame) -> dict[str, tuple[Dat
     return {
         "operations_scorecard": (priority.operations_scorecard(p.counts, p.tasks, offsets),
                                  ("site", "work_date")),
-        "worker_kpi_report": (workers.worker_kpi_mart(p.counts, worker_table), ()),
+        "worker_kpi_report": (workers.worker_kpi_mart(_worker_sums(p), worker_table), ()),
         "location_errors": (locations.location_errors(p.tasks), ()),
         "category_errors": (categories.category_errors(p.tasks), ()),
         "adjacent_offsets": (offsets, ()),
