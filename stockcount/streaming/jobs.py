@@ -17,12 +17,24 @@ from stockcount.functions.scans import hour_bucket, merge_intervals
 from stockcount.operators.prepare import with_location_parts, with_qty_variance
 from stockcount.operators.rounds import ROUND_ORDER, TIE_BREAK
 from stockcount.schemas import COUNT_COLUMNS, TASK_KEY
-from stockcount.session import path_exists
 from stockcount.streaming.sources import (
-    DELETED, prepared_stream, read_log_attempts, read_upsert_log, upsert_log_writer)
+    DELETED, prepared_stream, read_log, read_upsert_log, upsert_log_writer)
 
-def _start(writer, checkpoint_dir: str):
-    return writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start(spark: SparkSession, writer, checkpoint_dir: str):
+    """Start a query whose state lies on the executors' disks, as every row ever seen is remembered."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, STATE_ON_DISK)
+    try:  # a query keeps the settings that it was started with
+        return writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
 
 
 # --- prepared count table --------------------------------------------------
@@ -33,7 +45,7 @@ def start_count_ingest(spark: SparkSession, sbc_dir: str, cc_dir: str, out_dir:
     dropped however late they come.  The file sink commits each batch once."""
     rows = prepared_stream(spark, sbc_dir, cc_dir, files_per_trigger)
     rows = rows.withColumn("work_date", F.to_date("start_ts"))
-    return _start(rows.writeStream.format("parquet").option("path", out_dir)
+    return _start(spark, rows.writeStream.format("parquet").option("path", out_dir)
                   .partitionBy("work_date").outputMode("append"), checkpoint_dir)
 
 
@@ -56,7 +68,7 @@ def start_hourly_site_counts(spark: SparkSession, sbc_dir: str, cc_dir: str, out
                      F.col("window.start").cast("timestamp_ntz").alias("window_start"),
                      F.col("window.end").cast("timestamp_ntz").alias("window_end"),
                      "counts", "errors")
-    return _start(out.writeStream.outputMode("update").foreachBatch(upsert_log_writer(out_dir)),
+    return _start(spark, out.writeStream.outputMode("update").foreachBatch(upsert_log_writer(out_dir)),
                   checkpoint_dir)
 
 
@@ -125,11 +137,10 @@ def _sessions_batch(out_dir: str, work_dir: str, gap_minutes: int):
         spark = batch.sparkSession
         starts = _stage_batch(batch.filter(F.col("start_ts").isNotNull())
                               .select("worker_id", "start_ts"), work_dir, batch_id)
-        stored = None
-        if path_exists(spark, out_dir):
-            stored = read_upsert_log(spark, out_dir, SESSION_KEY, before=batch_id).select(
-                "worker_id", F.col("session_start").alias("first"),
-                (F.col("session_end") - gap).alias("last"), "counts")
+        stored = read_upsert_log(spark, out_dir, SESSION_KEY, before=batch_id)
+        if stored is not None:
+            stored = stored.select("worker_id", F.col("session_start").alias("first"),
+                                   (F.col("session_end") - gap).alias("last"), "counts")
         merged, replaced = merge_sessions(stored, starts, gap_minutes)
         changes = merged.withColumn(DELETED, F.lit(False)).unionByName(
             replaced.select(*SESSION_KEY, F.lit(None).cast("timestamp_ntz").alias("session_end"),
@@ -151,7 +162,7 @@ def start_worker_sessions(spark: SparkSession, sbc_dir: str, cc_dir: str, out_di
     """
     rows = prepared_stream(spark, sbc_dir, cc_dir, files_per_trigger)
     batches = work_dir or f"{checkpoint_dir}/batches"
-    return _start(rows.writeStream.foreachBatch(_sessions_batch(out_dir, batches, gap_minutes)),
+    return _start(spark, rows.writeStream.foreachBatch(_sessions_batch(out_dir, batches, gap_minutes)),
                   checkpoint_dir)
 
 
@@ -200,21 +211,19 @@ def _alerts_batch(out_dir: str, history_dir: str, work_dir: str, threshold: int,
         new = _stage_batch(
             batch.filter((F.col("verdict") == "mismatch") & F.col("start_ts").isNotNull())
             .groupBy(*ALERT_KEY).agg(F.count(F.lit(1)).alias("copies")), work_dir, batch_id)
-        events = new
-        if path_exists(spark, history_dir):
-            # Only days a new event's window can reach are read (partition pruning).
-            days = new.agg(F.min("start_ts").alias("lo"), F.max("start_ts").alias("hi")).first()
-            if days["lo"] is not None:
-                lo = days["lo"].date() - datetime.timedelta(days=window_hours // 24 + 1)
-                hi = days["hi"].date() + datetime.timedelta(days=window_hours // 24 + 1)
-                old = read_log_attempts(spark, history_dir, before=batch_id).filter(
-                    F.col("_day").between(F.lit(lo), F.lit(hi)))
-                events = old.select(*ALERT_KEY, "copies").unionByName(new) \
-                    .groupBy(*ALERT_KEY).agg(F.sum("copies").alias("copies"))
+        dated = new.withColumn("_day", F.to_date("start_ts"))
+        events, old = new, read_log(spark, history_dir, batch_id, dated.schema)
+        # Only days a new event's window can reach are read (partition pruning).
+        days = new.agg(F.min("start_ts").alias("lo"), F.max("start_ts").alias("hi")).first()
+        if old is not None and days["lo"] is not None:
+            lo = days["lo"].date() - datetime.timedelta(days=window_hours // 24 + 1)
+            hi = days["hi"].date() + datetime.timedelta(days=window_hours // 24 + 1)
+            events = old.where(F.col("_day").between(F.lit(lo), F.lit(hi))).select(*ALERT_KEY, "copies").unionByName(new) \
+                .groupBy(*ALERT_KEY).agg(F.sum("copies").alias("copies"))
         counted = window_mismatches(events, new, window_hours)
         alerts = counted.filter((F.col("new_in_window") > 0) & (F.col("mismatches_24h") >= threshold)) \
             .drop("new_in_window")
-        upsert_log_writer(history_dir, ("_day",))(new.withColumn("_day", F.to_date("start_ts")), batch_id)
+        upsert_log_writer(history_dir, ("_day",))(dated, batch_id)
         upsert_log_writer(out_dir)(alerts, batch_id)
     return run
 
@@ -233,7 +242,7 @@ def start_mismatch_alerts(spark: SparkSession, sbc_dir: str, cc_dir: str, out_di
     """
     rows = prepared_stream(spark, sbc_dir, cc_dir, files_per_trigger)
     base = work_dir or f"{checkpoint_dir}/work"
-    return _start(rows.writeStream.foreachBatch(_alerts_batch(
+    return _start(spark, rows.writeStream.foreachBatch(_alerts_batch(
         out_dir, f"{base}/history", f"{base}/batches", threshold, window_hours)), checkpoint_dir)
 
 
@@ -259,7 +268,7 @@ def start_task_closure(spark: SparkSession, cc_dir: str, out_dir: str, checkpoin
                      F.when(F.col("_last.verdict") == "mismatch", True)
                       .when(F.col("_last.verdict") == "ok", False).alias("is_error"),
                      F.col("_last.end_ts").alias("end_ts"), "rounds")
-    return _start(out.writeStream.outputMode("update").foreachBatch(upsert_log_writer(out_dir)),
+    return _start(spark, out.writeStream.outputMode("update").foreachBatch(upsert_log_writer(out_dir)),
                   checkpoint_dir)
 
 
@@ -276,10 +285,8 @@ def _late_rows_writer(out_dir: str, delay_minutes: int):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        wm = None
-        if path_exists(spark, progress):
-            seen = spark.read.parquet(progress).filter(F.col("_batch") < batch_id)
-            wm = seen.agg(F.max("max_event_ts")).first()[0]
+        seen = read_log(spark, progress, batch_id)
+        wm = None if seen is None else seen.agg(F.max("max_event_ts")).first()[0]
         rows = with_location_parts(batch)
         limit = F.lit(wm).cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(delay_minutes))
         late = rows.filter(F.col("start_ts") < limit).groupBy("stage", "site").agg(
@@ -298,15 +305,12 @@ def start_late_rows(spark: SparkSession, sbc_dir: str, cc_dir: str, out_dir: str
     watermark (latest start of earlier batches minus ``delay_minutes``) when
     they arrive; such rows would be dropped by windowed aggregations."""
     rows = prepared_stream(spark, sbc_dir, cc_dir, files_per_trigger)
-    return _start(rows.writeStream.foreachBatch(_late_rows_writer(out_dir, delay_minutes)),
+    return _start(spark, rows.writeStream.foreachBatch(_late_rows_writer(out_dir, delay_minutes)),
                   checkpoint_dir)
 
 
 def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Late rows per stage and site over all batches."""
-    log = spark.read.parquet(f"{out_dir}/late")
-    attempts = log.groupBy("_batch").agg(F.min("_attempt").alias("_attempt"))
-    log = log.join(attempts, ["_batch", "_attempt"], "left_semi")
-    return log.groupBy("stage", "site").agg(
+    return read_log(spark, f"{out_dir}/late").groupBy("stage", "site").agg(
         F.sum("late_rows").cast("bigint").alias("late_rows"),
         F.max("max_minutes_behind").alias("max_minutes_behind"))
