@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from stockcount.llm.common import stored
@@ -21,29 +22,32 @@ KINDS = [*FORMATS, "random"]
 ENCODINGS = [("^[0-9A-Fa-f]+$", 16, 0.6), ("^[A-Z2-7]+$", 32, 1.1), ("^[A-Za-z0-9+/_-]+$", 64, 3.0)]
 
 
-def spans(text: Column, pattern: str, group: int, fewest: int, kind: str) -> Column:
-    """All leftmost, non-overlapping matches of ``pattern`` whose ``group`` is long enough.
+def matches(text: Column, pattern: str, group: int, fewest: int, kind: str) -> Column:
+    """The text cut at all leftmost, non-overlapping matches of ``pattern``; null if there are none.
 
-    An array of ``start``, ``rank`` (of the kind), ``end`` and ``content``, in
-    characters.  A match starts where the text before it ends, so positions
-    are sums over the lengths of the matches and of the parts between them.
+    An array of ``rank`` (of the kind), ``place``, ``gap`` (characters before
+    the match), ``content`` (the match; null behind the last one) and ``fits``, whether
+    its ``group`` is long enough.
     """
-    gaps, found = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    secrets = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    parts = F.arrays_zip(gaps.alias("gap"), found.alias("match"), secrets.alias("secret"))
-    kind_type = "array<struct<start:int,rank:int,end:int,content:string>>"
-    empty = F.from_json(F.lit("[]"), kind_type)
+    parts = F.arrays_zip(F.split(text, pattern).alias("gap"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("secret"))
+    return F.when(text.rlike(pattern), F.transform(parts, lambda part, i: F.struct(
+        F.lit(KINDS.index(kind)).alias("rank"), i.alias("place"), F.length(part["gap"]).alias("gap"),
+        part["match"].alias("content"), (F.length(part["secret"]) >= fewest).alias("fits"))))
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.length(F.coalesce(part["match"], F.lit("")))
-        one = F.array(F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"),
-                               F.coalesce(part["match"], F.lit("")).alias("content")))
-        return F.struct(end.alias("at"), F.when(F.length(part["secret"]) >= fewest, F.concat(state["spans"], one))
-                        .otherwise(state["spans"]).alias("spans"))
 
-    summed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add)["spans"]
-    return F.when(text.rlike(pattern), summed).otherwise(empty)
+def spans(found: DataFrame) -> DataFrame:
+    """``row``, ``start``, ``rank``, ``end`` and ``content`` of each fitting match in ``found`` (``row``, ``matches``).
+
+    Positions count characters.  They are running sums over a text's matches and
+    the gaps between them, so the work grows with their number, however long
+    the text.
+    """
+    so_far = W.partitionBy("row", "rank").orderBy("place").rowsBetween(W.unboundedPreceding, 0)
+    end = F.sum(F.col("gap") + F.coalesce(F.length("content"), F.lit(0))).over(so_far).cast("int")
+    return found.select("row", F.inline("matches")).withColumn("end", end).where("fits").select(
+        "row", (F.col("end") - F.length("content")).alias("start"), "rank", "end", "content")
 
 
 def listed(found: Column) -> Column:
@@ -112,14 +116,20 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     of a decimal), since short strings look random by chance more often.
 
     Returns ``doc_id``, ``known`` and ``random``: arrays of ``start``, ``rank``
-    (of the kind), ``end`` and ``content``.  A null text is empty.
+    (of the kind), ``end`` and ``content``.  A null text is empty, repeated rows
+    are scanned each, and an empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
-    known = F.flatten(F.array(*[spans(text, *rule, kind) for kind, rule in FORMATS.items()]))
-    found = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", known.alias("known"),
-                               spans(text, CANDIDATE, 0, 20, "random").alias("candidates")), "secret-candidates")
-    tokens = found.select("row", "known", F.explode("candidates").alias("span")).where(
-        ~F.exists("known", lambda s: (s["start"] < F.col("span.end")) & (s["end"] > F.col("span.start"))))
+    rules = [(*rule, kind) for kind, rule in FORMATS.items()] + [(CANDIDATE, 0, 20, "random")]
+    cut = F.flatten(F.array_compact(F.array(*[matches(text, *rule) for rule in rules])))
+    found = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", cut.alias("matches")), "secret-matches")
+    span = F.struct("start", "rank", "end", "content").alias("span")
+    is_known = F.col("rank") < KINDS.index("random")
+    # How far known spans reach that start before a candidate ends: beyond its start, they overlap.
+    order = W.partitionBy("row").orderBy(F.when(is_known, 2 * F.col("start") + 1).otherwise(2 * F.col("end")))
+    reach = F.max(F.when(is_known, F.col("end"))).over(order.rangeBetween(W.unboundedPreceding, W.currentRow))
+    placed = stored(spans(found).select("row", span, is_known.alias("known"), reach.alias("reach")), "secret-spans")
+    tokens = placed.where("not known and (reach is null or reach <= span.start)")
     tested = test_randomness(tokens.select("row", "span", F.col("span.content").alias("content")))
     group = F.struct("encoding", F.floor(2 * F.log2(F.length("content"))).alias("size"))
     step = F.greatest(F.floor(-10 * F.log10(F.greatest("p", F.lit(1e-30)))), F.lit(0))
@@ -131,10 +141,13 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
               .agg(F.sum(F.when(F.col("s") >= F.col("step"), F.col("c"))).alias("passing"), F.sum("c").alias("all"))
               .where(F.pow(F.lit(10.0), -F.col("step") / 10) <= false_share * F.col("passing") / F.col("all"))
               .groupBy("group").agg(F.min("step").alias("level")))
-    random = (tested.join(F.broadcast(levels), "group").where("step >= level")
-              .groupBy("row").agg(F.collect_list("span").alias("random")))
-    return found.select("row", "doc_id", "known").join(random, "row", "left").select(
-        "doc_id", "known", F.coalesce("random", F.array().cast(found.schema["known"].dataType)).alias("random"))
+    random = tested.join(F.broadcast(levels), "group").where("step >= level").select("row", "span", F.lit(False).alias("known"))
+    of_kind = lambda known: F.array_sort(F.collect_list(F.when(F.col("known") == known, F.col("span"))))
+    kept = placed.where("known").select("row", "span", "known").unionAll(random).groupBy("row").agg(
+        of_kind(True).alias("known"), of_kind(False).alias("random"))
+    none = F.array().cast(kept.schema["known"].dataType)
+    return found.select("row", "doc_id").join(kept, "row", "left").select(
+        "doc_id", *[F.coalesce(c, none).alias(c) for c in ("known", "random")])
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
