@@ -3,6 +3,9 @@ side of checked size, and connected components."""
 
 from __future__ import annotations
 
+import ctypes
+import gc
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,15 +17,37 @@ from stockcount.session import run_dir
 # shuffling the large side of a join.  Larger tables are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
+# Rows that go to a Python worker together: few, as a text can be very long.
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet below the shared folder and read back.
 
     This cuts lineage: a lost executor recomputes only what follows.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_dir(df.sparkSession, name)
+    before = spark.conf.get(ARROW_ROWS)
+    spark.conf.set(ARROW_ROWS, min(int(before), BATCH_ROWS))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(ARROW_ROWS, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def give_back_memory() -> None:
+    """Return what this Python worker has freed to the system.
+
+    Workers outlive their tasks, so an executor would otherwise hold what earlier
+    stages needed beside the needs of this one.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
 
 
 def sized(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:

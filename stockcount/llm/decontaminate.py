@@ -92,8 +92,13 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]], share: float):
         self.share = share
-        # Anything shorter than two grams can't tell a copy from chance.
-        self.items = [(i, t) for i, t in ((i, normalised(t)) for i, t in items) if len(t.encode()) >= 2 * GRAM]
+        items = [(i, normalised(t)) for i, t in items]
+        self.items = [(i, t) for i, t in items if len(t.encode()) >= 2 * GRAM]
+        # Anything shorter than two grams is looked up as it is, by its number of words.
+        self.short: dict[int, dict[str, list[int]]] = {}
+        for i, t in items:
+            if t and len(t.encode()) < 2 * GRAM:
+                self.short.setdefault(t.count(" ") + 1, {}).setdefault(t, []).append(i)
         if not self.items:
             return
         raw = [t.encode() for _, t in self.items]
@@ -141,6 +146,12 @@ class ItemIndex:
         middle = (first + votes // 2)[good]
         return np.maximum(start[middle], 0), self.lengths[item[middle]]
 
+    def short_items(self, text: str) -> set[int]:
+        """Short items that stand in ``text`` as whole words."""
+        words = text.split(" ") if self.short else []
+        return {item for n, items in self.short.items() for at in range(len(words) - n + 1)
+                for item in items.get(" ".join(words[at:at + n]), ())}
+
     def matches(self, data: bytes) -> list[tuple[int, int, int]]:
         """``(place, item, edits)`` for every verified copy in ``data``."""
         starts, lengths = self.windows(data)
@@ -162,22 +173,24 @@ class ItemIndex:
         return found
 
 
-def _scan(items, share: float):
+def _scan(items, share: float, short: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex(items.value, share)
 
         def searched(ids: list, texts: list[bytes]) -> pa.RecordBatch:
             ends = np.cumsum([len(t) + len(PAD) for t in texts])
             best: dict[tuple, int] = {}
-            for place, item, edits in index.matches(PAD.join(texts) + PAD):
+            for place, item, edits in index.matches(PAD.join(texts) + PAD) if index.items else []:
                 key = int(np.searchsorted(ends, place, "right")), item
                 best[key] = min(edits, best.get(key, edits))
             rows = [(ids[doc], index.items[item][0], edits) for (doc, item), edits in best.items()]
+            if short:
+                rows += [(i, item, 0) for i, text in zip(ids, texts) for item in index.short_items(text.decode())]
             columns = list(zip(*rows)) or [[], [], []]
             return pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["doc_id", "item_id", "edits"])
 
         for batch in batches:
-            if not index.items:
+            if not index.items and not (short and index.short):
                 continue
             ids, texts, size = [], [], 0
             for doc_id, text in zip(batch.column(0), batch.column(1)):
@@ -192,7 +205,7 @@ def _scan(items, share: float):
     return run
 
 
-def benchmark_copies(docs: DataFrame, benchmark: DataFrame, share: float = 0.08) -> DataFrame:
+def benchmark_copies(docs: DataFrame, benchmark: DataFrame, share: float = 0.08, short: bool = True) -> DataFrame:
     """Documents (``doc_id``, ``text``) that contain an item of ``benchmark`` (``item_id``, ``text``).
 
     A copy may differ from the item in up to ``share`` of its characters
@@ -202,7 +215,8 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, share: float = 0.08)
     meet an item in one of the LSH tables are compared exactly.
 
     Returns ``doc_id``, ``item_id`` and ``edits``, one row per document row and
-    item.  Null texts, empty tables and items under 16 bytes match nothing.
+    item.  Null and empty texts and empty tables match nothing.  Items under 16
+    bytes match as whole words only, without edits, and not at all unless ``short``.
     Items are compared in blocks of ``ITEMS``, each in a pass over ``docs``.
     """
     spark = docs.sparkSession
@@ -212,14 +226,17 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, share: float = 0.08)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         sent = spark.sparkContext.broadcast([(r[0], r[1]) for r in part])
-        rows = docs.select("doc_id", "text").mapInArrow(_scan(sent, share), "doc_id long, item_id long, edits long")
+        rows = docs.select("doc_id", "text").mapInArrow(_scan(sent, share, short), "doc_id long, item_id long, edits long")
         found = rows if found is None else found.unionByName(rows)
     return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Rows of ``docs`` without a copy of a benchmark item, unchanged."""
-    return drop_documents(docs, stored(benchmark_copies(docs, benchmark), "benchmark-copies"))
+    """Rows of ``docs`` without a copy of a benchmark item, unchanged.
+
+    Items under 16 bytes are ignored: they occur in documents by chance.
+    """
+    return drop_documents(docs, stored(benchmark_copies(docs, benchmark, short=False), "benchmark-copies"))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -314,7 +314,7 @@ def score_documents(docs: DataFrame, train: Callable[[int | None], bool] = lambd
     others = float(total - in_model.sum() + distinct - (in_model > 0).sum() + 1)
     extra = F.coalesce("rare_counts", F.lit(0.0))
     return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        "doc_id", "held_out", "n_tokens", F.when(F.lit(total > 0), F.col("known") + F.coalesce("rare_known", F.lit(0))).otherwise(0).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("counts") + extra - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
         (F.col("model") + F.col("other_counts") + extra - F.col("others") * float(np.log10(others))).alias("score"))

@@ -13,24 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from stockcount.llm.common import sized, stored
+from stockcount.llm.common import give_back_memory, sized, stored
 
 CACHED_WORDS = 150_000
 
 
-def word_encoder(tokenizer_json: str, known: dict[str, bytes]):
+def word_encoder(tokenizer_json: str, known: dict[str, bytes], special_tokens: bool = True):
     """A function from texts to token ids, for tokenizers that split at white space and around letters.
 
     A word between white space always has the same ids there, so each is
     encoded once, kept in ``known``, and texts are put together from them.
     Latin letters, with or without signs behind them, go straight to the
-    vocabulary's merges, as nothing but letter case changes them before.
+    vocabulary's merges, as nothing but letter case changes them before.  A text
+    that holds the string of a special token is encoded as a whole, and gets
+    that token's id, unless ``special_tokens`` is off.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special_tokens
+    specials = [t.content.lower() for t in tokenizer.get_added_tokens_decoder().values()] if special_tokens else []
     merges, split = tokenizer.model.tokenize, tokenizer.pre_tokenizer.pre_tokenize_str
     # How the tokenizer spells a letter, and the words and signs met so far.
     spelled = {ord(c): split(c)[0][0] for c in map(chr, range(0x250)) if c.isalpha()}
@@ -53,7 +56,8 @@ def word_encoder(tokenizer_json: str, known: dict[str, bytes]):
         return ids + signs[end]
 
     def encode(text: str) -> np.ndarray:
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python, but not to the tokenizer
+        # Python takes the first four for white space, but the tokenizer doesn't.
+        if any(c in text for c in "\x1c\x1d\x1e\x1f") or any(s in text.lower() for s in specials):
             return np.frombuffer(encoded(text), np.int32)
         if len(known) > CACHED_WORDS:
             known.clear()
@@ -64,9 +68,10 @@ def word_encoder(tokenizer_json: str, known: dict[str, bytes]):
     return encode
 
 
-def _pieces(tokenizer, end_id: int, size: int, width: int):
+def _pieces(tokenizer, end_id: int, size: int, width: int, special_tokens: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(*tokenizer.value)
+        give_back_memory()
+        encode = word_encoder(*tokenizer.value, special_tokens)
         counts: dict[int, int] = {}
         for batch in batches:
             for i in range(0, batch.num_rows, 200):
@@ -154,7 +159,8 @@ def cutting_patterns(demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray
     return result + [(pattern, 1) for _, pattern in rest]
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 1, width: int = 8) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 1, width: int = 8,
+                   special_tokens: bool = True) -> DataFrame:
     """Pack ``docs`` (``doc_id``, ``text``) into sequences of at most ``size`` tokens.
 
     A document is its token ids and ``end_id``.  Longer documents are cut
@@ -165,14 +171,16 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_i
     Returns one row per piece: ``doc_id``, ``start`` (ids of the document
     before it), ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` and
     ``offset`` in the sequence.  A null or empty text is ``end_id`` alone.
-    Repeated rows are packed as documents of their own.
+    Repeated rows are packed as documents of their own, and an empty table gives
+    no rows.  Strings of special tokens in a text become those tokens; texts from
+    sources you don't trust are safer with ``special_tokens`` off.
     """
     spark = docs.sparkSession
     text = "".join(r.value for r in spark.read.text(tokenizer_file, wholetext=True).collect())
     # The second part fills with words on each worker, for all tasks it runs.
     tokenizer = spark.sparkContext.broadcast((text, {}))
     pieces = docs.select("doc_id", "text").mapInArrow(
-        _pieces(tokenizer, end_id, size, width),
+        _pieces(tokenizer, end_id, size, width, special_tokens),
         "doc_id long, start long, length long, ids array<int>, doc_tokens long, kind long, place long")
     # Stored once, so that ranks stay the same whatever is computed again.
     pieces = stored(pieces.withColumn("part", F.spark_partition_id()), "pieces")
