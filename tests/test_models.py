@@ -135,3 +135,17 @@ def test_reliability_matches_brute_force(spark, small_dir):
     want = _numpy_em(rep[sizes > 1], int(out["iterations"].iloc[0]))
     assert set(want.index) == set(out.index)
     assert np.allclose(out.loc[want.index, "miscount_prob"].to_numpy(), want.to_numpy(), atol=1e-9)
+
+
+def test_forecast_counts_quiet_weeks_as_zeros(spark):
+    # Made-up load: site 1 has no counts in the second and the last week; site 2 sets the last day.
+    week = lambda n: dt.date(2026, 5, 4) + dt.timedelta(weeks=n)
+    rows = [("1", week(0), 9, 3, 6, 60, week(0)), ("1", week(2), 9, 3, 6, 60, week(2)), ("2", week(3), 9, 0, 0, 0, week(4) - dt.timedelta(days=1)),
+            (None, week(3), 1, 1, 2, 10, None)]
+    load = spark.createDataFrame(
+        rows, "site string, week date, first_counts long, mismatches long, recount_tasks long, rework_minutes long, last_day date")
+    got = {r.site: r for r in models.cc_volume_forecast(load).collect()}
+    assert (got["1"].weeks, got["1"].last_week_tasks, got["1"].forecast_week) == (4, 0, week(4))
+    # Tasks 6, 0, 6, 0 fall by 1.2 a week from a mean of 3: 0 is next, as it is for two tasks per mismatch.
+    assert abs(got["1"].forecast_recount_tasks) < 1e-9
+    assert (got[None].weeks, got[None].last_week_tasks, got[None].forecast_recount_tasks) == (1, 2, 2.0)
