@@ -18,7 +18,7 @@ from stockcount.llm.common import give_back_memory, sized, stored
 CACHED_WORDS = 150_000
 
 
-def word_encoder(tokenizer_json: str, known: dict[str, bytes], special_tokens: bool = True):
+def word_encoder(tokenizer_json: str, known: dict[str, bytes], special_tokens: bool = False):
     """A function from texts to token ids, for tokenizers that split at white space and around letters.
 
     A word between white space always has the same ids there, so each is
@@ -26,7 +26,7 @@ def word_encoder(tokenizer_json: str, known: dict[str, bytes], special_tokens: b
     Latin letters, with or without signs behind them, go straight to the
     vocabulary's merges, as nothing but letter case changes them before.  A text
     that holds the string of a special token is encoded as a whole, and gets
-    that token's id, unless ``special_tokens`` is off.
+    that token's id, if ``special_tokens`` is on.
     """
     from tokenizers import Tokenizer
 
@@ -160,7 +160,7 @@ def cutting_patterns(demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 1, width: int = 8,
-                   special_tokens: bool = True) -> DataFrame:
+                   special_tokens: bool = False) -> DataFrame:
     """Pack ``docs`` (``doc_id``, ``text``) into sequences of at most ``size`` tokens.
 
     A document is its token ids and ``end_id``.  Longer documents are cut
@@ -172,8 +172,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_i
     before it), ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` and
     ``offset`` in the sequence.  A null or empty text is ``end_id`` alone.
     Repeated rows are packed as documents of their own, and an empty table gives
-    no rows.  Strings of special tokens in a text become those tokens; texts from
-    sources you don't trust are safer with ``special_tokens`` off.
+    no rows.  Strings of special tokens are ordinary text, which is safer with texts
+    from sources you don't trust; with ``special_tokens`` they become those tokens.
     """
     spark = docs.sparkSession
     text = "".join(r.value for r in spark.read.text(tokenizer_file, wholetext=True).collect())
@@ -226,6 +226,6 @@ def _crc32():
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of the whole ``documents`` table is packed, with a checksum of its ids."""
     packed = pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"),
-                            os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+                            os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), special_tokens=True)
     return packed.mapInArrow(_crc32(), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
                                        "sequence_id long, offset long")
