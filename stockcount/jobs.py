@@ -15,8 +15,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcount.operators import (
-    adjacency, backlog, categories, causes, dims, estimates, intervals, locations, matching, models, operations,
-    prepare, priority, quality, reliability, rounds, transfers, workers)
+    adjacency, backlog, categories, causes, coverage, dims, estimates, intervals, locations, matching, models, operations,
+    prepare, priority, quality, reliability, rounds, shifts, transfers, workers)
 from stockcount.plans import ingest, reports
 from stockcount.schemas import COUNT_COLUMNS
 from stockcount.session import run_dir
@@ -28,17 +28,17 @@ def _tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return read_log_tables(spark, tables_dir)
 
 
-def load_counts(spark: SparkSession, tables_dir: str, stages: str = "both") -> DataFrame:
-    """Prepared counts of one or both logs."""
+def load_counts(spark: SparkSession, tables_dir: str, stages: str = "both", basis: str = "verdict") -> DataFrame:
+    """Prepared counts of one or both logs, with errors judged by "verdict" or "quantity"."""
     t = _tables(spark, tables_dir)
-    return prepare.prepare_counts(
+    return prepare.on_error_basis(prepare.prepare_counts(
         t["sbc_counts"] if stages in ("both", "SBC") else None,
-        t["cc_counts"] if stages in ("both", "CC") else None)
+        t["cc_counts"] if stages in ("both", "CC") else None), basis)
 
 
-def load_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_tasks(spark: SparkSession, tables_dir: str, basis: str = "verdict") -> DataFrame:
     """Recount tasks (final round per task) from the recount log."""
-    return rounds.final_counts(load_counts(spark, tables_dir, "CC"))
+    return rounds.final_counts(load_counts(spark, tables_dir, "CC", basis))
 
 
 def load_workers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,6 +163,10 @@ def worker_sessions(spark, tables_dir):
     return intervals.worker_sessions(load_counts(spark, tables_dir), gap_minutes=30)
 
 
+def session_fatigue(spark, tables_dir):
+    return intervals.session_fatigue(load_counts(spark, tables_dir), gap_minutes=30)
+
+
 # --- first counts and recounts ---------------------------------------------
 
 def sbc_cc_match(spark, tables_dir):
@@ -210,6 +214,18 @@ def recount_backlog(spark, tables_dir):
     return backlog.recount_backlog(matching.sbc_rows(counts), rounds.final_counts(rounds.cc_rows(counts)))
 
 
+def count_coverage(spark, tables_dir):
+    return coverage.count_coverage(load_counts(spark, tables_dir), within_days=7)
+
+
+def accuracy_decay(spark, tables_dir):
+    return coverage.accuracy_decay(load_counts(spark, tables_dir))
+
+
+def error_rate_shifts(spark, tables_dir):
+    return shifts.error_rate_shifts(load_counts(spark, tables_dir, "SBC"))
+
+
 # --- locations and categories ----------------------------------------------
 
 def first_count_error_map(spark, tables_dir):
@@ -218,44 +234,44 @@ def first_count_error_map(spark, tables_dir):
                                           rounds.final_counts(rounds.cc_rows(counts)), within_hours=24)
 
 
-def location_errors(spark, tables_dir):
-    return locations.location_errors(load_tasks(spark, tables_dir))
+def location_errors(spark, tables_dir, basis="verdict"):
+    return locations.location_errors(load_tasks(spark, tables_dir, basis))
 
 
-def shelf_position_errors(spark, tables_dir):
-    return locations.shelf_position_errors(load_tasks(spark, tables_dir))
+def shelf_position_errors(spark, tables_dir, basis="verdict"):
+    return locations.shelf_position_errors(load_tasks(spark, tables_dir, basis))
 
 
-def location_hotspots(spark, tables_dir):
-    return locations.location_hotspots(load_tasks(spark, tables_dir), k=10)
+def location_hotspots(spark, tables_dir, basis="verdict"):
+    return locations.location_hotspots(load_tasks(spark, tables_dir, basis), k=10)
 
 
 def chronic_error_locations(spark, tables_dir):
     return locations.chronic_error_locations(load_counts(spark, tables_dir), min_days=3)
 
 
-def category_errors(spark, tables_dir):
-    return categories.category_errors(load_tasks(spark, tables_dir))
+def category_errors(spark, tables_dir, basis="verdict"):
+    return categories.category_errors(load_tasks(spark, tables_dir, basis))
 
 
 def category_recount_cost(spark, tables_dir):
     return categories.category_recount_cost(load_tasks(spark, tables_dir))
 
 
-def sku_errors(spark, tables_dir):
-    return categories.sku_errors(load_tasks(spark, tables_dir), k=3)
+def sku_errors(spark, tables_dir, basis="verdict"):
+    return categories.sku_errors(load_tasks(spark, tables_dir, basis), k=3)
 
 
-def category_zone_matrix(spark, tables_dir):
-    return categories.category_zone_matrix(load_tasks(spark, tables_dir))
+def category_zone_matrix(spark, tables_dir, basis="verdict"):
+    return categories.category_zone_matrix(load_tasks(spark, tables_dir, basis))
 
 
-def error_direction(spark, tables_dir):
-    return categories.error_direction(load_tasks(spark, tables_dir))
+def error_direction(spark, tables_dir, basis="verdict"):
+    return categories.error_direction(load_tasks(spark, tables_dir, basis))
 
 
-def hourly_error_pattern(spark, tables_dir):
-    return categories.hourly_error_pattern(load_counts(spark, tables_dir))
+def hourly_error_pattern(spark, tables_dir, basis="verdict"):
+    return categories.hourly_error_pattern(load_counts(spark, tables_dir, basis=basis))
 
 
 def category_weekly_trend(spark, tables_dir):
@@ -292,6 +308,22 @@ def offset_chains(spark, tables_dir):
         tasks, adjacency.adjacent_offsets(adjacency.adjacent_pairs(tasks)))
 
 
+def first_count_neighbour_report(spark, tables_dir, out_dir=None, basis="verdict"):
+    """Do first-count errors come in neighbouring shelves, and do they offset each other?
+
+    Offsetting pairs are written to the table ``offset_pairs`` below ``out_dir``.
+    """
+    out_dir = out_dir or run_dir(spark, "first_count_neighbour_report")
+    days = reports.stored(adjacency.shelf_days(load_counts(spark, tables_dir, "SBC", basis)), f"{out_dir}/shelf_days")
+    pairs = adjacency.first_count_pairs(days)
+    adjacency.first_count_offsets(pairs).write.mode("overwrite").parquet(f"{out_dir}/offset_pairs")
+    return adjacency.first_count_neighbour_report(pairs)
+
+
+def product_mixups(spark, tables_dir):
+    return adjacency.product_mixups(adjacency.shelf_days(load_counts(spark, tables_dir, "SBC")))
+
+
 # --- operations ------------------------------------------------------------
 
 def inventory_accuracy(spark, tables_dir):
@@ -338,12 +370,18 @@ def recount_handoffs(spark, tables_dir):
 
 # --- synthesis -------------------------------------------------------------
 
-def error_pareto(spark, tables_dir):
-    return priority.error_pareto(load_tasks(spark, tables_dir))
+def error_pareto(spark, tables_dir, basis="verdict"):
+    return priority.error_pareto(load_tasks(spark, tables_dir, basis))
+
+
+def improvement_priority(spark, tables_dir, basis="verdict"):
+    return priority.improvement_priority(load_tasks(spark, tables_dir, basis), k=10)
 
 
-def improvement_priority(spark, tables_dir):
-    return priority.improvement_priority(load_tasks(spark, tables_dir), k=10)
+def error_basis_ranking(spark, tables_dir, out_dir=None):
+    sums = reports.stored(priority.basis_sums(load_tasks(spark, tables_dir)),
+                          f"{out_dir or run_dir(spark, 'error_basis_ranking')}/basis_sums")
+    return priority.error_basis_ranking(sums)
 
 
 def operations_scorecard(spark, tables_dir):
@@ -374,40 +412,40 @@ def csv_log_load(spark, tables_dir, out_dir=None):
     return named.select(*COUNT_COLUMNS[:at], "worker_name", *COUNT_COLUMNS[at:])
 
 
-def _prepared(spark, tables_dir, out_dir, stages="both"):
+def _prepared(spark, tables_dir, out_dir, stages="both", basis="verdict"):
     t = _tables(spark, tables_dir)
     return reports.prepare_inputs(t["sbc_counts"] if stages == "both" else None,
-                                  t["cc_counts"], out_dir)
+                                  t["cc_counts"], out_dir, basis)
 
 
-def worker_kpi_report(spark, tables_dir, out_dir=None):
-    p = _prepared(spark, tables_dir, out_dir or run_dir(spark, "worker_kpi_report"))
+def worker_kpi_report(spark, tables_dir, out_dir=None, basis="verdict"):
+    p = _prepared(spark, tables_dir, out_dir or run_dir(spark, "worker_kpi_report"), basis=basis)
     return reports.worker_kpi_report(p, load_workers(spark, tables_dir))
 
 
-def location_error_report(spark, tables_dir, out_dir=None):
+def location_error_report(spark, tables_dir, out_dir=None, basis="verdict"):
     return reports.location_error_report(
-        _prepared(spark, tables_dir, out_dir or run_dir(spark, "location_error_report"), "CC"))
+        _prepared(spark, tables_dir, out_dir or run_dir(spark, "location_error_report"), "CC", basis=basis))
 
 
-def category_error_report(spark, tables_dir, out_dir=None):
+def category_error_report(spark, tables_dir, out_dir=None, basis="verdict"):
     return reports.category_error_report(
-        _prepared(spark, tables_dir, out_dir or run_dir(spark, "category_error_report")))
+        _prepared(spark, tables_dir, out_dir or run_dir(spark, "category_error_report"), basis=basis))
 
 
-def adjacent_location_report(spark, tables_dir, out_dir=None):
+def adjacent_location_report(spark, tables_dir, out_dir=None, basis="verdict"):
     return reports.adjacent_location_report(
-        _prepared(spark, tables_dir, out_dir or run_dir(spark, "adjacent_location_report"), "CC"))
+        _prepared(spark, tables_dir, out_dir or run_dir(spark, "adjacent_location_report"), "CC", basis=basis))
 
 
-def operations_kpi_report(spark, tables_dir, out_dir=None):
+def operations_kpi_report(spark, tables_dir, out_dir=None, basis="verdict"):
     return reports.operations_kpi_report(
-        _prepared(spark, tables_dir, out_dir or run_dir(spark, "operations_kpi_report")))
+        _prepared(spark, tables_dir, out_dir or run_dir(spark, "operations_kpi_report"), basis=basis))
 
 
-def improvement_report(spark, tables_dir, out_dir=None):
+def improvement_report(spark, tables_dir, out_dir=None, basis="verdict"):
     return reports.improvement_report(
-        _prepared(spark, tables_dir, out_dir or run_dir(spark, "improvement_report")))
+        _prepared(spark, tables_dir, out_dir or run_dir(spark, "improvement_report"), basis=basis))
 
 
 def bi_mart_export(spark, tables_dir, export_root=None, fmt="parquet"):

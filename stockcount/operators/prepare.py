@@ -119,6 +119,20 @@ def with_qty_variance(df: DataFrame) -> DataFrame:
     })
 
 
+def on_error_basis(counts: DataFrame, basis: str) -> DataFrame:
+    """Counts whose errors are judged by ``basis``: "verdict" as reported, or "quantity".
+
+    By quantity, the verdict is "mismatch" where counted and recorded stock
+    differ, "ok" where they agree, and null where either is missing.
+    """
+    if basis not in ("verdict", "quantity"):
+        raise ValueError(f"unknown error basis: {basis}")
+    if basis == "verdict":
+        return counts
+    differ = F.col("real_qty") != F.col("system_qty")
+    return counts.withColumn("verdict", F.when(differ, "mismatch").when(~differ, "ok"))
+
+
 def with_work_duration(df: DataFrame) -> DataFrame:
     """Add ``minutes`` (end minus start), ``work_date`` and ``hour`` of start."""
     return df.withColumns({

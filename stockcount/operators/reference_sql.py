@@ -27,7 +27,7 @@ _SHARED = [
 ]
 
 # Queries that embed another query's statement as a subquery.
-_EMBEDDED = {"audit_rows", "audit_tasks", "stock_record_corrections", "sbc_cc_match", "time_loss", "worker_productivity",
+_EMBEDDED = {"shelf_days", "worker_sessions", "audit_rows", "audit_tasks", "stock_record_corrections", "sbc_cc_match", "time_loss", "worker_productivity",
              "worker_error_rate", "worker_contribution", "worker_types", "worker_risk_rank"}
 
 _ATASKS = ("SELECT t.*, a.site, a.zone, a.bay, a.level, a.slot, "
@@ -74,7 +74,7 @@ SAME_RESULT = {
 
 def duckdb_queries() -> dict[str, str]:
     """Every query with a reference statement."""
-    shared = {"prepared_counts", "annotated_counts"}
+    shared = {"prepared_counts", "annotated_counts", "shelf_days"}
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in shared)
     out = {name: duckdb_query(name) for name in names}
     out.update({job: duckdb_query(same) for job, same in SAME_RESULT.items()})

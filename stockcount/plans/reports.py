@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from stockcount.operators import (
     adjacency, categories, locations, operations, priority, rounds, workers)
-from stockcount.operators.prepare import prepare_counts
+from stockcount.operators.prepare import on_error_basis, prepare_counts
 from stockcount.sources.marts import export_mart, read_mart
 
 
@@ -33,9 +33,12 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def prepare_inputs(raw_sbc: DataFrame | None, raw_cc: DataFrame, out_dir: str) -> Prepared:
-    """Write prepared counts and tasks below ``out_dir`` and read them back."""
-    counts = stored(prepare_counts(raw_sbc, raw_cc), f"{out_dir}/input_counts")
+def prepare_inputs(raw_sbc: DataFrame | None, raw_cc: DataFrame, out_dir: str, basis: str = "verdict") -> Prepared:
+    """Write prepared counts and tasks below ``out_dir`` and read them back.
+
+    All error measures of a report follow ``basis``, "verdict" or "quantity".
+    """
+    counts = stored(on_error_basis(prepare_counts(raw_sbc, raw_cc), basis), f"{out_dir}/input_counts")
     tasks = stored(rounds.final_counts(rounds.cc_rows(counts)), f"{out_dir}/input_tasks")
     return Prepared(counts, tasks, out_dir)
 
