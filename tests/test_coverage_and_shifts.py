@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from stockcount import schemas
+from stockcount import jobs, schemas
 from stockcount.operators import adjacency, coverage, intervals, prepare, priority, shifts
 
 A, B, C = "1-A-01-101", "1-A-01-102", "1-B-01-101"
@@ -96,3 +96,12 @@ def test_ranks_on_both_bases(spark):
     assert got[("zone", "B")] == (0, -0.5, 2, 2, 1.0, 1, 1)
     assert got[("product", "R")] == (0, -0.5, 3, 0, 0.0, 3, 0)
     assert len(got) == 2 + 1 + 2 + 3
+
+
+def test_reports_take_either_basis(spark, odd_dir, tmp_path):
+    differ = jobs.load_tasks(spark, odd_dir).where("qty_diff <> 0").count()
+    reported = jobs.load_tasks(spark, odd_dir).where("is_error").count()
+    total = lambda rows: rows.where("grain = 'all'").first().errors
+    assert differ != reported
+    assert total(jobs.location_error_report(spark, odd_dir, str(tmp_path / "a"))) == reported
+    assert total(jobs.location_error_report(spark, odd_dir, str(tmp_path / "b"), basis="quantity")) == differ
