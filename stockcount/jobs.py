@@ -15,7 +15,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcount.operators import (
-    adjacency, backlog, categories, causes, coverage, dims, estimates, intervals, locations, matching, models, operations,
+    accuracy, adjacency, backlog, categories, causes, coverage, dims, estimates, intervals, locations, matching, models, operations,
     prepare, priority, quality, reliability, rounds, shifts, transfers, workers)
 from stockcount.plans import ingest, reports
 from stockcount.schemas import COUNT_COLUMNS
@@ -209,6 +209,11 @@ def stock_transfer_list(spark, tables_dir, out_dir=None):
     return transfers.transfers(matched)
 
 
+def site_stock_accuracy(spark, tables_dir):
+    counts = load_counts(spark, tables_dir)
+    return accuracy.site_stock_accuracy(matching.sbc_rows(counts), rounds.final_counts(rounds.cc_rows(counts)))
+
+
 def recount_backlog(spark, tables_dir):
     counts = load_counts(spark, tables_dir)
     return backlog.recount_backlog(matching.sbc_rows(counts), rounds.final_counts(rounds.cc_rows(counts)))

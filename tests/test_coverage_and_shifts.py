@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from stockcount import jobs, schemas
-from stockcount.operators import adjacency, coverage, intervals, prepare, priority, shifts
+from stockcount.operators import accuracy, adjacency, coverage, intervals, prepare, priority, shifts
 
 A, B, C = "1-A-01-101", "1-A-01-102", "1-B-01-101"
 
@@ -78,6 +78,23 @@ def test_neighbouring_first_counts(spark):
     assert (row.expected, row.lift) == pytest.approx((4 * 0.4, 2 / 1.6))
 
 
+def test_wrong_records_are_estimated_from_judged_counts(spark):
+    bad = {"verdict": "mismatch", "real": 8}
+    sbc = table(spark, [
+        count(A, **bad), count(B, real=10), count("1-A-01-103", real=10), count("?", real=10),
+        count(C, **bad), count(C, time="10:30", worker="V", **bad),  # one recount settles both, so it judges neither
+        count(A, day=5, real=9), count(A, day=5, real=9, category="y"), count(A, day=5, verdict=None, time="09:00", real=9)])
+    task = lambda location, day, plan, wrong: (plan, location, "P", dt.datetime(2026, 5, day, 12), None, wrong)
+    tasks = spark.createDataFrame(
+        [task(A, 4, "1", True), task(B, 4, "1", False), task(B, 4, "2", True), task(C, 4, "1", False), task("1-A-01-103", 6, "1", True)],
+        "plan_id string, location string, product_id string, first_start_ts timestamp_ntz, qty_diff int, is_error boolean")
+    rows = {r.site: tuple(r)[1:] for r in accuracy.site_stock_accuracy(sbc, tasks).collect()}
+    assert rows == {"1": (6, 2, 0.5, None, None), None: (1, 0, 0.0, None, None)}  # no recount of an "ok" with unequal quantities
+    tasks = tasks.union(spark.createDataFrame([task(A, 5, "3", True)], tasks.schema))
+    rows = {r.site: tuple(r)[1:] for r in accuracy.site_stock_accuracy(sbc, tasks).collect()}
+    assert rows["1"] == (6, 3, 0.5, pytest.approx((3 + 0 + 1) / 6), 0.0)
+
+
 def test_errors_by_verdict_or_quantity(spark):
     rows = table(spark, [count(real=10, verdict="mismatch"), count(real=9), count(real=None)])
     verdicts = lambda basis: [r.verdict for r in prepare.on_error_basis(rows, basis).collect()]
