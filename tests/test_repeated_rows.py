@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
+from stockcount import jobs
 from stockcount.operators.prepare import prepare_sbc
-from stockcount.schemas import SBC_RAW
+from stockcount.schemas import CC_RAW, SBC_RAW, WORKERS
 
 COUNT = ("W1", "1000-4P1-05-601", "Soap", 5, 5, "정상", "2026-05-04 9:05", "2026-05-04 9:07", "Home", "123456789", 0)
 
@@ -24,3 +27,15 @@ def test_unused_columns_are_not_shuffled(spark):
     plan = prepare_sbc(spark.createDataFrame([COUNT], SBC_RAW), ["location"])._jdf.queryExecution().executedPlan().toString()
     exchange = plan[plan.index("Exchange hashpartitioning"):].splitlines()[0]
     assert "_row1" in exchange and "product_name" not in exchange
+
+
+def test_clustering_reads_stored_workers(spark, tmp_path):
+    workers = [f"W{i}" for i in range(6)]
+    tables = {"workers": ([(w, w) for w in workers], WORKERS),
+              "sbc_counts": ([_with(worker_id=w, final_worktime=f"2026-05-04 9:{10 + i}") for i, w in enumerate(workers)], SBC_RAW),
+              "cc_counts": ([], CC_RAW)}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    out = jobs.worker_segments(spark, str(tmp_path), k=2, out_dir=f"{tmp_path}/out")
+    assert out.count() == len(workers)
+    assert os.path.exists(f"{tmp_path}/out/behaviour/_SUCCESS")
