@@ -38,8 +38,7 @@ def _write_by_day(df: DataFrame, path: str, days: list[date] | None) -> None:
     replaced = set(days or [])
     if days is None and path_exists(spark, path):
         replaced = _days(table.parquet(path))
-    # Spark splits the rows of a busy day over several files.
-    (df.hint("rebalance", "work_date").write.mode("overwrite")
+    (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("work_date").parquet(path))
     # Spark replaces the days it has rows for; the others get an empty file.
     gone = replaced - _days(df) if replaced else set()
@@ -50,6 +49,26 @@ def _write_by_day(df: DataFrame, path: str, days: list[date] | None) -> None:
          .parquet(f"{path}/work_date={day or NO_DATE}"))
 
 
+def _gather(df: DataFrame) -> DataFrame:
+    """Rows of a day together; Spark splits the rows of a busy day over several files."""
+    return df.hint("rebalance", "work_date")
+
+
+def _in_time_order(raw: DataFrame, start: str) -> DataFrame:
+    """Log rows in partitions that follow each other in time, a busy minute's by shelf and product.
+
+    Rows equal in every column share a partition and a day fills few of them, so one
+    shuffle serves both to drop repeated rows and to write by day.
+    """
+    return raw.repartitionByRange(start, "location", "product_id")
+
+
+def counts_by_day(raw_sbc: DataFrame, raw_cc: DataFrame) -> DataFrame:
+    """Prepared counts of both logs with their ``work_date``, the rows of a day in few partitions."""
+    counts = prepare_counts(_in_time_order(raw_sbc, "start_worktime"), _in_time_order(raw_cc, "first_worktime"))
+    return counts.withColumn("work_date", F.to_date("start_ts"))
+
+
 def ingest_counts(raw_sbc: DataFrame, raw_cc: DataFrame, out_dir: str,
                   days: list[date] | None = None) -> DataFrame:
     """Prepare both logs, write them and their quarantine tables by work date.
@@ -60,7 +79,7 @@ def ingest_counts(raw_sbc: DataFrame, raw_cc: DataFrame, out_dir: str,
     rounds.  Returns the prepared counts of the run as read back.
     """
     spark = raw_sbc.sparkSession
-    counts = prepare_counts(raw_sbc, raw_cc).withColumn("work_date", F.to_date("start_ts"))
+    counts = counts_by_day(raw_sbc, raw_cc)
     counts_path = f"{out_dir}/{COUNTS_TABLE}"
     if days is not None:
         counts = counts.filter(F.col("work_date").isin(list(days)))
@@ -68,11 +87,11 @@ def ingest_counts(raw_sbc: DataFrame, raw_cc: DataFrame, out_dir: str,
     stored = spark.read.schema(counts.schema).parquet(counts_path)
     run = stored if days is None else stored.filter(F.col("work_date").isin(list(days)))
     run = run.select(COUNT_COLUMNS)
-    _write_by_day(audit_rows(run).withColumn("work_date", F.to_date("start_ts")),
+    _write_by_day(_gather(audit_rows(run).withColumn("work_date", F.to_date("start_ts"))),
                   f"{out_dir}/{ROW_QUARANTINE}", days)
     cc = cc_rows(stored.select(COUNT_COLUMNS))
     task_days = final_counts(cc).select(*TASK_KEY, F.to_date("first_start_ts").alias("work_date"))
-    _write_by_day(audit_tasks(cc).join(task_days, TASK_KEY), f"{out_dir}/{TASK_QUARANTINE}", None)
+    _write_by_day(_gather(audit_tasks(cc).join(task_days, TASK_KEY)), f"{out_dir}/{TASK_QUARANTINE}", None)
     return run
 
 

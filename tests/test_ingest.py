@@ -53,6 +53,14 @@ def test_rerun_of_a_day_replaces_its_counts_and_rule_breaks(spark, tmp_path):
     assert [r.worker_id for r in ingest.read_counts(spark, f"{out}/counts").collect()] == ["W2"]
 
 
+def test_one_shuffle_drops_repeats_and_gathers_days(spark):
+    count, task = first_count("W1", 4), recount("P1", 1, "2026-05-04 10:00")
+    counts = ingest.counts_by_day(*logs(spark, [count, count, first_count("W2", 4)], [task, task]))
+    assert sorted(r.worker_id for r in counts.collect()) == ["W1", "W1", "W2"]
+    plan = counts._jdf.queryExecution().sparkPlan().toString() + counts._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange rangepartitioning" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_clean_log_leaves_readable_empty_quarantine(spark, tmp_path):
     ingest.ingest_counts(*logs(spark, [first_count("W1", 4)], [recount("P1", 1, "2026-05-04 10:00", "1차확정")]), str(tmp_path))
     for table in (ingest.ROW_QUARANTINE, ingest.TASK_QUARANTINE):
