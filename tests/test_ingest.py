@@ -61,6 +61,16 @@ def test_one_shuffle_drops_repeats_and_gathers_days(spark):
     assert "Exchange rangepartitioning" in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_scorecard_reads_stored_recounts(spark, tmp_path):
+    sbc, cc = logs(spark, [first_count("W1", 4)], [recount("P1", 1, "2026-05-04 10:00", "1차확정")])
+    for name, table in (("sbc_counts", sbc), ("cc_counts", cc)):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.createDataFrame([("W1", "A")], schemas.WORKERS).write.parquet(f"{tmp_path}/workers.parquet")
+    scores = jobs.operations_scorecard(spark, str(tmp_path), out_dir=f"{tmp_path}/out")
+    assert [(r.site, r.sbc_n, r.cc_n, r.active_workers) for r in scores.collect()] == [("10", 1, 1, 1)]
+    assert not any("cc_counts" in file for file in scores.inputFiles())
+
+
 def test_clean_log_leaves_readable_empty_quarantine(spark, tmp_path):
     ingest.ingest_counts(*logs(spark, [first_count("W1", 4)], [recount("P1", 1, "2026-05-04 10:00", "1차확정")]), str(tmp_path))
     for table in (ingest.ROW_QUARANTINE, ingest.TASK_QUARANTINE):
