@@ -7,6 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from stockcount import jobs, schemas
 from stockcount.functions.columns import parse_time
 from stockcount.sources.marts import export_mart, read_mart
 
@@ -32,3 +33,10 @@ def test_times_are_wall_clock_minutes(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert [r[0] for r in got] == ["2026-03-29 02:30:00", "2026-05-04 08:05:00", None, None, None, None, None]
+
+
+def test_worker_report_stores_only_its_sums(spark, tmp_path):
+    for name, schema in (("workers", schemas.WORKERS), ("sbc_counts", schemas.SBC_RAW), ("cc_counts", schemas.CC_RAW)):
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert jobs.worker_kpi_report(spark, str(tmp_path), str(tmp_path / "out")).count() == 0
+    assert {p.name for p in (tmp_path / "out").iterdir()} == {"input_worker_sums", "worker_kpi_report"}
