@@ -9,6 +9,7 @@ rows left is replaced by an empty one.
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ COUNTS_TABLE = "counts"
 ROW_QUARANTINE = "quarantine_rows"
 TASK_QUARANTINE = "quarantine_tasks"
 RECORD_QUARANTINE = "quarantine_records"  # records of CSV logs that don't fit the columns
+PARTITION_ROWS = 250_000  # log rows that a task can de-duplicate and sort in memory
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # the folder Spark gives rows without a date
 
 
@@ -60,7 +62,10 @@ def _in_time_order(raw: DataFrame, start: str) -> DataFrame:
     Rows equal in every column share a partition and a day fills few of them, so one
     shuffle serves both to drop repeated rows and to write by day.
     """
-    return raw.repartitionByRange(start, "location", "product_id")
+    order = (start, "location", "product_id")
+    # Spark merges small partitions by itself, but doesn't split those too large for memory.
+    partitions = math.ceil(raw.count() / PARTITION_ROWS)
+    return raw.repartitionByRange(partitions, *order) if partitions > 1 else raw.repartitionByRange(*order)
 
 
 def counts_by_day(raw_sbc: DataFrame, raw_cc: DataFrame) -> DataFrame:

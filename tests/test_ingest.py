@@ -61,6 +61,12 @@ def test_one_shuffle_drops_repeats_and_gathers_days(spark):
     assert "Exchange rangepartitioning" in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_large_logs_fill_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "PARTITION_ROWS", 2, raising=False)
+    counts = ingest.counts_by_day(*logs(spark, [first_count("W1", day) for day in range(4, 10)], []))
+    assert counts.select(F.spark_partition_id()).distinct().count() == 3
+
+
 def test_scorecard_reads_stored_recounts(spark, tmp_path):
     sbc, cc = logs(spark, [first_count("W1", 4)], [recount("P1", 1, "2026-05-04 10:00", "1차확정")])
     for name, table in (("sbc_counts", sbc), ("cc_counts", cc)):
