@@ -23,6 +23,13 @@ def test_mart_round_trip_keeps_types_zeros_and_order(spark, tmp_path, fmt):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_folders_of_a_mart_are_written_by_several_tasks(spark, tmp_path):
+    df = spark.range(40).selectExpr("id", "id AS n").coalesce(1)
+    assert export_mart(df, str(tmp_path / "mart"), partition_by=("id",), mode="append") == 40
+    files = list((tmp_path / "mart").glob("id=*/*.parquet"))
+    assert len(files) == 40 and len({file.name.split("-")[1] for file in files}) > 1
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])
 def test_times_are_wall_clock_minutes(spark, zone):
     logged = ["2026-03-29 2:30", "2026-05-04 08:05", "2026-05-04 008:00", "2026-05-04 25:70", "2026-02-30 1:00", "", None]
